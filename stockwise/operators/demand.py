@@ -8,6 +8,8 @@ squares, so only days with sales are ever stored or shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,21 @@ def rolling_demand(sales: DataFrame, days: int = 28) -> DataFrame:
         F.sum("q").over(w).cast("decimal(22,2)").alias(f"qty_{days}d"),
         F.sum("n").over(w).cast("bigint").alias(f"sale_lines_{days}d"),
     )
+
+
+def pivot_last_days(sales: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Wide view of the ``days`` dates ending on ``as_of``: ``day_1`` (oldest) … ``day_<days>``.
+
+    The pivot values are given explicitly, so Spark needs no pass to discover them, and
+    the date filter is a literal range that reaches the scan.
+    """
+    first = as_of - dt.timedelta(days=days - 1)
+    recent = sales.where((F.col("sale_date") >= F.lit(first)) & (F.col("sale_date") <= F.lit(as_of)))
+    offset = (F.datediff("sale_date", F.lit(first)) + 1).alias("day")
+    wide = recent.select("part_id", offset, "quantity").groupBy("part_id").pivot(
+        "day", list(range(1, days + 1))
+    ).agg(F.sum("quantity"))
+    return wide.select(
+        "part_id",
+        *[F.coalesce(F.col(str(d)), F.lit(0)).cast("decimal(22,2)").alias(f"day_{d}") for d in range(1, days + 1)],
+    )

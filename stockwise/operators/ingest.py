@@ -75,16 +75,16 @@ def sale_id(batch_id: Column, line_no: Column) -> Column:
     ).cast("bigint")
 
 
-def resolve_lines(lines: DataFrame, parts: DataFrame) -> DataFrame:
+def resolve_lines(lines: DataFrame, parts: DataFrame, how: str = "inner") -> DataFrame:
     """Matched lines with their part and their fields parsed, plus the first failing reason.
 
     The code must equal a part code exactly; unmatched and NULL codes drop out of the inner
-    join. ``reason`` is NULL for a well-formed line, otherwise the first of 'bad_date',
+    join (``how="left"`` keeps them with a NULL part_id). ``reason`` is NULL for a well-formed line, otherwise the first of 'bad_date',
     'bad_quantity', 'bad_price' that applies. Parsing uses NULL-returning readers, so no
     row content can make the job fail, whatever Catalyst pushes below the join.
     """
     keys = parts.select(F.col("part_code"), F.col("part_id"))
-    matched = lines.join(keys, lines["codigo_peca"] == keys["part_code"], "inner")
+    matched = lines.join(keys, lines["codigo_peca"] == keys["part_code"], how)
     parsed = matched.select(
         "*",
         iso_date("data").alias("sale_date"),
