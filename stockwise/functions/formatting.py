@@ -13,4 +13,5 @@ def money(c: Column) -> Column:
 
 def one_decimal(c: Column) -> Column:
     """``0.25`` → ``0.2``: one decimal, no separators; NULL prints as ``nan``."""
-    return F.coalesce(F.format_number(c.cast("double"), "0.0"), F.lit("nan"))
+    text = F.call_function("format_number", c.cast("double"), F.lit("0.0"))
+    return F.coalesce(text, F.lit("nan"))
