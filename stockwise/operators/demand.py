@@ -57,29 +57,46 @@ def sales_calendar(sales: DataFrame) -> DataFrame:
     )
 
 
-def daily_demand_dense(sales: DataFrame) -> DataFrame:
-    """Zero-filled series: each part sold times each calendar date, 0.00 on no-sale days.
-
-    Each part's sold days (at most ``N``) are gathered into a map and the calendar is
-    generated beside it, so the dense rows are produced where the part already lives,
-    with no cross join and no shuffle of the dense rows.
+def _dense_by_part(sales: DataFrame) -> DataFrame:
+    """Each part sold times each calendar date, with its day totals where it sold.
+
+    The per-(part, day) totals are hash-partitioned by part once, into the session's
+    shuffle partition count; the calendar rows are
+    generated from that same partitioning, so the left join and any later per-part
+    window run without shuffling the dense rows. Quantities are whole cents in a
+    bigint, so sums run on primitive longs.
     """
     lo, hi = calendar_bounds(sales)
-    per_part = daily_part_quantity(sales).groupBy("part_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("sale_date", "quantity"))).alias("by_day")
-    )
-    dense = per_part.select(
-        "part_id", "by_day", F.explode(F.sequence(lo, hi)).alias("calendar_date")
-    )
-    return dense.select(
+    daily = daily_part_quantity(sales).select(
         "part_id",
+        "sale_date",
+        (F.col("quantity") * F.lit(100)).cast("bigint").alias("q_cents"),
+        "sale_lines",
+    )
+    # An explicit partition count: the sparse input is small next to the dense rows made
+    # from it, and adaptive execution would otherwise coalesce it into a few tasks.
+    parallelism = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    daily = daily.repartition(parallelism, "part_id")
+    days = daily.select("part_id").distinct().select("part_id", F.explode(F.sequence(lo, hi)).alias("calendar_date"))
+    on = (days["part_id"] == daily["part_id"]) & (days["calendar_date"] == daily["sale_date"])
+    return days.join(daily, on, "left").select(
+        days["part_id"],
         "calendar_date",
-        F.coalesce(F.element_at("by_day", F.col("calendar_date")), F.lit(0))
-        .cast("decimal(22,2)")
-        .alias("quantity"),
+        F.coalesce("q_cents", F.lit(0)).alias("q"),
+        F.coalesce("sale_lines", F.lit(0)).alias("n"),
     )
 
 
+def _from_cents(c) -> Column:
+    return (c.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(22,2)")
+
+
+def daily_demand_dense(sales: DataFrame) -> DataFrame:
+    """Zero-filled series: each part sold times each calendar date, 0.00 on no-sale days."""
+    dense = _dense_by_part(sales)
+    return dense.select("part_id", "calendar_date", _from_cents(F.col("q")).alias("quantity"))
+
+
 def part_moments(sales: DataFrame) -> DataFrame:
     """Per part: window totals and the sparse daily moments ``Q`` and ``QQ``.
 
@@ -150,29 +167,22 @@ def demand_intermittency(sales: DataFrame) -> DataFrame:
 def rolling_demand(sales: DataFrame, days: int = 28) -> DataFrame:
     """Trailing ``days``-day quantity and line count per part for every calendar date.
 
-    Built from the dense series; each part's series is at most ``N`` rows, so the
-    per-part window is bounded by the calendar, not by the part's sales.
+    A running total minus the running total ``days`` rows earlier: O(1) per row, where a
+    bounded frame would re-add all ``days`` rows for every row. The window reuses the
+    dense series' partitioning by part, and each part's series is bounded by the
+    calendar, not by the part's sales.
     """
-    lo, hi = calendar_bounds(sales)
-    per_part = daily_part_quantity(sales).groupBy("part_id").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("sale_date", F.struct("quantity", "sale_lines")))
-        ).alias("by_day")
-    )
-    dense = per_part.select("part_id", "by_day", F.explode(F.sequence(lo, hi)).alias("calendar_date"))
-    cell = F.element_at("by_day", F.col("calendar_date"))
-    dense = dense.select(
-        "part_id",
-        "calendar_date",
-        F.coalesce(cell["quantity"], F.lit(0)).cast("decimal(22,2)").alias("q"),
-        F.coalesce(cell["sale_lines"], F.lit(0)).alias("n"),
+    dense = _dense_by_part(sales)
+    in_order = Window.partitionBy("part_id").orderBy("calendar_date")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    cum = dense.select(
+        "part_id", "calendar_date", F.sum("q").over(upto).alias("cq"), F.sum("n").over(upto).alias("cn")
     )
-    w = Window.partitionBy("part_id").orderBy("calendar_date").rowsBetween(-(days - 1), 0)
-    return dense.select(
+    return cum.select(
         "part_id",
         "calendar_date",
-        F.sum("q").over(w).cast("decimal(22,2)").alias(f"qty_{days}d"),
-        F.sum("n").over(w).cast("bigint").alias(f"sale_lines_{days}d"),
+        _from_cents(F.col("cq") - F.coalesce(F.lag("cq", days).over(in_order), F.lit(0))).alias(f"qty_{days}d"),
+        (F.col("cn") - F.coalesce(F.lag("cn", days).over(in_order), F.lit(0))).cast("bigint").alias(f"sale_lines_{days}d"),
     )
 
 

@@ -25,15 +25,15 @@ MAX_BATCH_ID = 2 ** (63 - LINE_NO_BITS) - 1
 def first_line_per_code(part_export: DataFrame) -> DataFrame:
     """One row per exact ``codigo``: every column of its lowest ``line_no``, plus ``copies``.
 
-    ``min`` over a struct led by the unique ``line_no`` picks the first line in one hash
-    aggregate with map-side partial aggregation; no sort or window is needed.
+    A hash aggregate finds each code's first line number and count (with map-side
+    partial aggregation, so a code repeated many times is combined before the shuffle);
+    joining back on the unique ``line_no`` fetches that line. NULL codes form one group.
     """
-    first = F.min(F.struct("line_no", *PART_EXPORT_FIELDS)).alias("first")
-    return part_export.groupBy("codigo").agg(first, F.count(F.lit(1)).alias("copies")).select(
-        F.col("first.line_no").alias("line_no"),
-        "codigo",
-        *[F.col(f"first.{c}").alias(c) for c in PART_EXPORT_FIELDS],
-        "copies",
+    firsts = part_export.groupBy("codigo").agg(
+        F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies")
+    )
+    return part_export.join(firsts.select("line_no", "copies"), "line_no").select(
+        "line_no", "codigo", *PART_EXPORT_FIELDS, "copies"
     )
 
 

@@ -19,14 +19,18 @@ from stockwise.operators.replenishment import effective_lead_time, reorder_point
 from stockwise.schemas import POLICY_COLUMNS
 
 
-def policy_columns(window_sales: DataFrame, parts: DataFrame, params: PolicyParams = DEFAULTS) -> DataFrame:
+def policy_columns(
+    window_sales: DataFrame, parts: DataFrame, params: PolicyParams = DEFAULTS, moments: DataFrame | None = None
+) -> DataFrame:
     """Unrounded policy per part sold in the window, with intermediate columns kept.
 
     Columns: part_id, total_quantity, total_value, revenue_rank, running_value,
     class_total, cumulative_pct, abc_class, calendar_days, daily_mean, daily_stddev,
     lead_time_days (as recorded), lead_used, safety_stock, reorder_point (doubles).
+    ``moments`` may pass an already checkpointed ``window_moments(window_sales)``.
     """
-    moments = part_moments(window_sales).checkpoint(eager=True)
+    if moments is None:
+        moments = window_moments(window_sales)
     classified = classify_abc(moments, params.a_pct, params.b_pct, checkpoint=False)
     n = moments.select((F.datediff(F.max("last_sale"), F.min("first_sale")) + 1).cast("int")).scalar()
     stats = with_daily_stats(classified, n)
@@ -43,6 +47,11 @@ def policy_columns(window_sales: DataFrame, parts: DataFrame, params: PolicyPara
     )
 
 
+def window_moments(window_sales: DataFrame) -> DataFrame:
+    """The checkpointed per-part aggregate both analyses read (one row per part sold)."""
+    return part_moments(window_sales).checkpoint(eager=True)
+
+
 def round_policy(policy: DataFrame) -> DataFrame:
     """Round once, half away from zero, to the stored types; stamp the run time."""
     return policy.select(

@@ -13,7 +13,7 @@ from stockwise.functions.numeric import sample_stddev_from_moments
 from stockwise.operators import report
 from stockwise.operators.abc import classify_abc
 from stockwise.operators.demand import daily_part_quantity
-from stockwise.operators.policy import policy_columns, round_policy
+from stockwise.operators.policy import policy_columns, round_policy, window_moments
 from stockwise.operators.replenishment import effective_lead_time, reorder_point, safety_stock
 from stockwise.operators.window import recent_sales
 from stockwise.plans.loads import (
@@ -36,8 +36,9 @@ def publish_policy(wh: Warehouse, window_sales: DataFrame, parts: DataFrame, par
     The new version becomes visible only when its write commits, so a failed run leaves
     the previous policy complete and readable.
     """
-    if not window_sales.isEmpty():
-        wh.publish(POLICY_TABLE, round_policy(policy_columns(window_sales, parts, params)))
+    moments = window_moments(window_sales)
+    if not moments.isEmpty():
+        wh.publish(POLICY_TABLE, round_policy(policy_columns(window_sales, parts, params, moments)))
     return wh.read(POLICY_TABLE, POLICY)
 
 
@@ -72,9 +73,10 @@ def nightly_refresh(
     sales, parts = stored_sales(wh), stored_parts(wh)
     day = resolve_as_of(read_table(spark, source, "sale_export"), as_of)
     window = recent_sales(sales, day, params.window_days)
-    if window.isEmpty():
-        return wh.read(POLICY_TABLE, POLICY)
+    previous = wh.versions(POLICY_TABLE)
     policy = publish_policy(wh, window, parts, params)
+    if wh.versions(POLICY_TABLE) == previous:
+        return policy
     wh.publish("abc_summary", report.abc_summary(policy, params.window_days))
     wh.publish("top_class_a", report.top_class_a(policy, parts))
     wh.publish("class_c_list", report.class_c_list(policy, parts))
