@@ -58,12 +58,19 @@ def conform_parts(part_export: DataFrame, id_shift: int = 0) -> DataFrame:
     ).select(*PARTS_COLUMNS)
 
 
+LINE_COLUMNS = ["batch_id", "export_date", "line_no", "codigo_peca", "data", "quantidade", "valor_unit", "num_os"]
+
+
 def distinct_lines(sale_export: DataFrame) -> DataFrame:
     """Sale lines with replayed copies removed: one row per ``(batch_id, line_no)``.
 
-    Copies are identical in every column, so any representative is the line itself.
+    A replayed nightly file repeats its lines identically in every column, so a plain
+    ``distinct`` over the columns the load reads removes the copies. That is a hash
+    aggregate with map-side partial aggregation, where ``dropDuplicates`` on the key would
+    need a sort aggregate to carry the text columns. The printed description and the
+    salesperson code are not loaded.
     """
-    return sale_export.dropDuplicates(["batch_id", "line_no"])
+    return sale_export.select(*LINE_COLUMNS).distinct()
 
 
 def sale_id(batch_id: Column, line_no: Column) -> Column:
