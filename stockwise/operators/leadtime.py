@@ -48,21 +48,43 @@ def lead_time_history(updates: DataFrame, parts: DataFrame) -> DataFrame:
     Notices sharing an ``informed_at`` collapse to the highest ``notice_id`` first (a hash
     aggregate). A notice repeating the lead time in force starts no interval; each
     interval ends where the next begins, the current one is open (NULL ``valid_to``).
+
+    The time order is cut into monthly buckets per part, so a part with a huge share of
+    all notices is still spread over many tasks. What crosses a bucket boundary — the
+    lead time in force before a bucket, the next interval's start after it — comes from a
+    per-(part, month) summary whose windows hold one row per month.
     """
     one_per_instant = (
         applicable_notices(updates, parts)
         .groupBy("part_code", "informed_at")
         .agg(F.max(F.struct("notice_id", "prazo_dias")).alias("n"))
-        .select("part_code", "informed_at", F.col("n.notice_id").alias("notice_id"), F.col("n.prazo_dias").alias("lead"))
+        .select(
+            "part_code",
+            "informed_at",
+            F.col("n.notice_id").alias("notice_id"),
+            F.col("n.prazo_dias").alias("lead"),
+            F.date_trunc("month", "informed_at").alias("bucket"),
+        )
+    )
+    by_month = Window.partitionBy("part_code").orderBy("bucket")
+    summary = one_per_instant.groupBy("part_code", "bucket").agg(
+        F.max(F.struct("informed_at", "lead")).alias("last")
+    ).select("part_code", "bucket", F.lag("last.lead").over(by_month).alias("_carried"))
+    in_bucket = Window.partitionBy("part_code", "bucket").orderBy("informed_at")
+    prev = F.coalesce(F.lag("lead").over(in_bucket), F.col("_carried"))
+    starts = (
+        one_per_instant.join(summary, ["part_code", "bucket"])
+        .withColumn("_prev", prev)
+        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("lead")))
     )
-    in_time = Window.partitionBy("part_code").orderBy("informed_at")
-    starts = one_per_instant.withColumn("_prev", F.lag("lead").over(in_time)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("lead"))
+    firsts = starts.groupBy("part_code", "bucket").agg(F.min("informed_at").alias("_first"))
+    following = firsts.select(
+        "part_code", "bucket", F.lead("_first").over(by_month).alias("_next_bucket_start")
     )
-    return starts.select(
+    return starts.join(following, ["part_code", "bucket"]).select(
         "part_code",
         F.col("informed_at").alias("valid_from"),
-        F.lead("informed_at").over(in_time).alias("valid_to"),
+        F.coalesce(F.lead("informed_at").over(in_bucket), F.col("_next_bucket_start")).alias("valid_to"),
         F.col("lead").cast("int").alias("lead_time_days"),
         "notice_id",
     )
