@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import exact_dedup, mixing, packing, warc
+from stockwise.llm import exact_dedup, mixing, packing, simhash, suffix_dedup, warc
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -43,3 +43,14 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Mix all documents so that sources share the words 5 : 2 : 1 in turn, at most 3 times each."""
     return mixing.mix_sources(_table(spark, source, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Remove strings of 200 bytes that occur again anywhere in all documents' texts."""
+    cut = suffix_dedup.remove_repeats(_table(spark, source, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints link at 3 or fewer differing bits."""
+    return simhash.near_duplicates(_table(spark, source, "documents"), width=3, max_bits=3)
