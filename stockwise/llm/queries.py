@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import exact_dedup, mixing, packing, simhash, suffix_dedup, warc
+from stockwise.llm import exact_dedup, language, mixing, packing, simhash, suffix_dedup, warc
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -54,3 +54,11 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints link at 3 or fewer differing bits."""
     return simhash.near_duplicates(_table(spark, source, "documents"), width=3, max_bits=3)
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every document's language; a third of them, by id, is held out of training."""
+    docs = _table(spark, source, "documents")
+    models = language.train(docs.filter(~language.held_out("doc_id")))
+    found = language.identify(docs, models)
+    return found.select("doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score")
