@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import exact_dedup, language, mixing, packing, simhash, suffix_dedup, warc
+from stockwise.llm import exact_dedup, html_text, language, mixing, packing, simhash, suffix_dedup, warc
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     models = language.train(docs.filter(~language.held_out("doc_id")))
     found = language.identify(docs, models)
     return found.select("doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_pages(_table(spark, source, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
