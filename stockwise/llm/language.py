@@ -11,9 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE = 500
@@ -107,36 +106,37 @@ def train(
     return fit({k: sorted(v) for k, v in samples.items()})
 
 
-def identify(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id_col``, lang_pred, score.
+def language_of(models: Models, text: str | Column) -> Column:
+    """A struct of ``lang`` and ``score`` for each whole text.
 
-    ``score`` is the probability of the language given the whole text, if all learned ones are
+    ``score`` is the probability of the language given the text, if all learned ones are
     equally likely beforehand. A text that is NULL or has no letter is ``und`` with score 0, as
-    is every text if no language was learned. Repeated rows get equal results; other columns
-    are ignored; an empty table gives no rows.
+    is every text if no language was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((models.languages, models.rows, models.bits))
+    shared = SparkSession.active().sparkContext.broadcast((models.languages, models.rows, models.bits))
 
-    def run(batches):
+    @F.pandas_udf("lang string, score double")
+    def run(texts: pd.Series) -> pd.DataFrame:
         models = Models(*shared.value)
-        names = np.array([*models.languages, UNKNOWN], object)
-        for batch in batches:
-            texts = pc.utf8_lower(batch.column(1)).cast(pa.binary()).to_pylist()
-            known = batch.column(2).to_numpy(zero_copy_only=False) & (len(models.languages) > 0)
-            best, score = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
-            if known.any():
-                bits = code_lengths(models, [t for t, k in zip(texts, known) if k])
-                best[known] = bits.argmin(axis=1)
-                score[known] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=[id_col, "lang_pred", "score"]
-            )
-
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), text.alias("body"), text.rlike(r"\p{L}").alias("letters")).mapInArrow(
-        run, f"`{id_col}` {kind}, lang_pred string, score double"
-    )
+        known = texts.notna().to_numpy() & (len(models.languages) > 0)
+        best, score = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
+        if known.any():
+            bits = code_lengths(models, [t.lower().encode() for t in texts[known]])
+            best[known] = bits.argmin(axis=1)
+            score[known] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        return pd.DataFrame({"lang": np.array([*models.languages, UNKNOWN], object)[best], "score": score})
+
+    text = F.col(text) if isinstance(text, str) else text
+    return run(F.when(text.rlike(r"\p{L}"), text))
+
+
+def identify(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: ``id_col``, lang_pred, score; see ``language_of``.
+
+    Repeated rows get equal results; other columns are ignored; an empty table gives no rows.
+    """
+    found = docs.select(F.col(id_col), language_of(models, text_col).alias("found"))
+    return found.select(id_col, F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def held_out(id_col: str | Column, folds: int = 3) -> Column:

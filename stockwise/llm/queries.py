@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import exact_dedup, html_text, language, mixing, packing, simhash, suffix_dedup, warc
+from stockwise.llm import exact_dedup, html_text, language, mixing, packing, simhash, suffix_dedup, surrogates, warc
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_text.extract_pages(_table(spark, source, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def pseudonymous_documents(spark: SparkSession, source: str, key: str = "rotate this key") -> DataFrame:
+    """All documents with personal data replaced by surrogates; production jobs pass a secret key."""
+    return surrogates.pseudonymize(_table(spark, source, "documents"), key)
