@@ -236,5 +236,8 @@ def remove_repeats(
             names = [id_col, "n_bytes", "n_removed", "n_spans", "kept"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    joined = texts.join(spans, F.col("ident") == F.col("owner"), "left").select("ident", "body", "spans")
+    # With the same filter as in the search, Spark reads the texts it has dealt out there.
+    known = texts.filter("ident IS NOT NULL").join(spans, F.col("ident") == F.col("owner"), "left")
+    alone = texts.filter("ident IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = known.select("ident", "body", "spans").union(alone)
     return joined.mapInArrow(cut, f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
