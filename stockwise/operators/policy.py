@@ -31,7 +31,7 @@ def policy_columns(
     """
     if moments is None:
         moments = window_moments(window_sales)
-    classified = classify_abc(moments, params.a_pct, params.b_pct, checkpoint=False)
+    classified = classify_abc(moments, params.a_pct, params.b_pct)
     n = moments.select((F.datediff(F.max("last_sale"), F.min("first_sale")) + 1).cast("int")).scalar()
     stats = with_daily_stats(classified, n)
     leads = parts.select("part_id", "lead_time_days")

@@ -4,60 +4,22 @@ A window with an ordering but no partition sends the whole input to a single tas
 rank and running sum in ``value desc, id asc`` order this module splits the order into
 buckets instead:
 
-1. Sample the ``(value, id)`` order key and take ``k − 1`` cut points from the sample,
-   so the driver holds about ``k × sample_per_bucket`` keys, never the data.
-2. Assign each row the number of cut points at or before it; buckets are contiguous
-   stretches of the global order, so tied values may still split by ``id``.
-3. Count and sum each bucket, prefix-sum that ``groups × k`` table into offsets.
-4. Run the window per (group, bucket) and add the offsets.
+1. Range-partition the rows on the order key; a bucket is one partition, a contiguous
+   stretch of the global order. Tied values may still split by ``id``.
+2. Count and sum each bucket, and prefix-sum that ``groups × buckets`` table into offsets.
+3. Run the window per (group, bucket) and add the offsets.
 
-The cut points decide balance only, never the answer. Inputs smaller than
-``rows_per_bucket`` use one bucket per group.
+The borders, which Spark samples, decide balance only, never the answer. There are as many
+buckets as the session has shuffle partitions, at every input size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 64
-
-
-def _precedes_or_equals(cut: tuple, value: Column, ident: Column) -> Column:
-    """The cut point ``(v, i)`` comes at or before the row in ``value desc, id asc`` order."""
-    v, i = cut
-    return (F.lit(v) > value) | ((F.lit(v) == value) & (F.lit(i) <= ident))
-
-
-def _bucket_expr(cuts: list[tuple], value: Column, ident: Column) -> Column:
-    """Number of cut points at or before the row, as a binary decision tree (log k tests)."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_precedes_or_equals(cuts[mid], value, ident), build(mid + 1, hi)).otherwise(
-            build(lo, mid)
-        )
-
-    return build(0, len(cuts))
-
-
-def cut_points(df: DataFrame, value: str, ident: str, buckets: int, n_rows: int, seed: int = 7) -> list[tuple]:
-    """``buckets − 1`` order-key cut points from a seeded sample of about 64 rows per bucket."""
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / max(n_rows, 1))
-    sample = [(r[0], r[1]) for r in df.select(value, ident).sample(False, fraction, seed).collect()]
-    sample.sort(key=lambda r: (-r[0], r[1]))
-    if not sample:
-        return []
-    picks = {sample[min(len(sample) - 1, (len(sample) * j) // buckets)] for j in range(1, buckets)}
-    return sorted(picks, key=lambda r: (-r[0], r[1]))
-
 
 def ordered_running_sum(
     df: DataFrame,
@@ -67,22 +29,17 @@ def ordered_running_sum(
     rank_col: str = "rank",
     running_col: str = "running",
     total_col: str = "group_total",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    checkpoint: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add rank, inclusive running sum of ``value`` and the group total, ordered by
     ``value desc, ident asc`` within each group of ``group_cols`` (NULL is a group).
 
-    ``df`` is read to size and sample the buckets and again for the result, so it is
-    checkpointed first unless the caller already did (``checkpoint=False``); that keeps
-    the reads on the same rows without recomputing the upstream aggregate. ``value`` and
-    ``ident`` must not be NULL.
+    The bucketed rows are checkpointed: they are read for the offsets and for the result,
+    and both reads must see the same borders. ``value`` and ``ident`` must not be NULL.
     """
-    base = df.checkpoint(eager=True) if checkpoint else df
-    n_rows = base.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
-    cuts = cut_points(base, value, ident, buckets, n_rows) if buckets > 1 else []
-    bucketed = base.withColumn("_bucket", _bucket_expr(cuts, F.col(value), F.col(ident)))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(buckets, F.col(value).desc(), F.col(ident).asc())
+    bucketed = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
     keys = list(group_cols) + ["_bucket"]
     stats = bucketed.groupBy(*keys).agg(
@@ -99,7 +56,7 @@ def ordered_running_sum(
         F.sum("_s").over(whole).alias(total_col),
     )
     if not group_cols:
-        # At most MAX_BUCKETS rows: a proven bound, so broadcasting is safe.
+        # One row per bucket: a proven bound, so broadcasting is safe.
         offsets = F.broadcast(offsets)
     cond = [F.col(k).eqNullSafe(F.col(f"_o{j}")) for j, k in enumerate(keys)]
     joined = bucketed.join(offsets, cond, "inner")

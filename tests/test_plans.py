@@ -31,9 +31,9 @@ def test_flagship_plan_has_no_python_udf(spark, tmp_path):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_large_inputs_split_the_running_total_into_buckets(spark):
+def test_running_totals_are_split_into_buckets_at_every_size(spark):
     rows = [(i, Decimal(i % 17)) for i in range(1, 300)]
     df = spark.createDataFrame(rows, "part_id bigint, total_value decimal(22,2)")
-    ranked = ordered_running_sum(df, "total_value", "part_id", rows_per_bucket=50)
-    plan = _plan(ranked)
-    assert "hashpartitioning(_bucket" in plan
+    ranked = ordered_running_sum(df, "total_value", "part_id")
+    assert "hashpartitioning(_bucket" in _plan(ranked)
+

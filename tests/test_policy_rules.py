@@ -120,7 +120,7 @@ def test_bucketed_prefix_sum_equals_global_order(spark, grouped):
     ]
     df = spark.createDataFrame(rows, "part_id bigint, total_value decimal(22,2), grp string")
     ranked = ordered_running_sum(
-        df, "total_value", "part_id", group_cols=["grp"] if grouped else (), rows_per_bucket=25
+        df, "total_value", "part_id", group_cols=["grp"] if grouped else (), buckets=16
     ).collect()
     expected = _global_running(rows, groups=grouped)
     for r in ranked:
