@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \A and \z hold the whole text; $ would also match before a last line break.
 # An optional minus sign, digits, and an optional dot followed by digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # An optional minus sign and digits.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"\A-?[0-9]+\z"
 # Four-digit year, two-digit month and day, dash separated.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

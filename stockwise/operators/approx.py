@@ -41,11 +41,13 @@ def daily_demand_percentile(daily: DataFrame, n_days: Column, p: float = 0.95) -
     return cum.where(F.col("cum") >= target).groupBy("part_id").agg(F.min("v").alias("p95"))
 
 
-def distinct_work_orders(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL work orders per part (0 when none)."""
-    return sales.groupBy("part_id").agg(
-        F.approx_count_distinct("order_ref", rsd).cast("bigint").alias("work_orders")
-    )
+def distinct_work_orders(sales: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Sketched number of distinct non-NULL work orders per part (0 when none).
+
+    The sketch keeps small counts exact and errs by about 1 percent on large ones.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("order_ref", log2_buckets))
+    return sales.groupBy("part_id").agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("work_orders"))
 
 
 def heavy_hitter_codes(lines: DataFrame, share: float = 0.01) -> DataFrame:

@@ -57,33 +57,43 @@ def sales_calendar(sales: DataFrame) -> DataFrame:
     )
 
 
-def _dense_by_part(sales: DataFrame) -> DataFrame:
-    """Each part sold times each calendar date, with its day totals where it sold.
-
-    The per-(part, day) totals are hash-partitioned by part once, into the session's
-    shuffle partition count; the calendar rows are
-    generated from that same partitioning, so the left join and any later per-part
-    window run without shuffling the dense rows. Quantities are whole cents in a
-    bigint, so sums run on primitive longs.
+def _moving_total(sales: DataFrame, days: int) -> DataFrame:
+    """Quantity and sale lines of the last ``days`` days, per part and calendar date.
+
+    A day's sales enter the total on their date and leave it ``days`` later. The total
+    changes on those dates only, so it is summed over these few rows and then repeated for
+    every date up to the next change; the dense rows are neither joined nor shuffled.
+    Quantities are whole cents in a bigint, so sums run on primitive longs.
     """
-    lo, hi = calendar_bounds(sales)
-    daily = daily_part_quantity(sales).select(
-        "part_id",
-        "sale_date",
-        (F.col("quantity") * F.lit(100)).cast("bigint").alias("q_cents"),
-        "sale_lines",
-    )
+    first, last = calendar_bounds(sales)
     # An explicit partition count: the sparse input is small next to the dense rows made
     # from it, and adaptive execution would otherwise coalesce it into a few tasks.
     parallelism = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    daily = daily.repartition(parallelism, "part_id")
-    days = daily.select("part_id").distinct().select("part_id", F.explode(F.sequence(lo, hi)).alias("calendar_date"))
-    on = (days["part_id"] == daily["part_id"]) & (days["calendar_date"] == daily["sale_date"])
-    return days.join(daily, on, "left").select(
-        days["part_id"],
+    daily = daily_part_quantity(sales).repartition(parallelism, "part_id")
+    cents = (F.col("quantity") * F.lit(100)).cast("bigint")
+    enters = F.struct(F.col("sale_date").alias("day"), cents.alias("q"), F.col("sale_lines").alias("n"))
+    leaves = F.struct(F.date_add("sale_date", days).alias("day"), (-cents).alias("q"), (-F.col("sale_lines")).alias("n"))
+    changes = daily.select("part_id", F.inline(F.array(enters, leaves))).groupBy("part_id", "day").agg(
+        F.sum("q").alias("q"), F.sum("n").alias("n")
+    )
+    in_order = Window.partitionBy("part_id").orderBy("day")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    spans = changes.select(
+        "part_id",
+        "day",
+        F.sum("q").over(upto).alias("q"),
+        F.sum("n").over(upto).alias("n"),
+        # A part's first change also stands for the dates before it, where the total is 0.
+        F.when(F.row_number().over(in_order) == 1, first).otherwise(F.col("day")).alias("start"),
+        F.least(F.date_sub(F.lead("day").over(in_order), 1), last).alias("end"),
+    ).where(F.col("start") <= F.col("end"))
+    dense = spans.withColumn("calendar_date", F.explode(F.sequence("start", "end")))
+    begun = F.col("calendar_date") >= F.col("day")
+    return dense.select(
+        "part_id",
         "calendar_date",
-        F.coalesce("q_cents", F.lit(0)).alias("q"),
-        F.coalesce("sale_lines", F.lit(0)).alias("n"),
+        F.when(begun, F.col("q")).otherwise(0).alias("q"),
+        F.when(begun, F.col("n")).otherwise(0).alias("n"),
     )
 
 
@@ -93,7 +103,7 @@ def _from_cents(c) -> Column:
 
 def daily_demand_dense(sales: DataFrame) -> DataFrame:
     """Zero-filled series: each part sold times each calendar date, 0.00 on no-sale days."""
-    dense = _dense_by_part(sales)
+    dense = _moving_total(sales, 1)
     return dense.select("part_id", "calendar_date", _from_cents(F.col("q")).alias("quantity"))
 
 
@@ -165,24 +175,12 @@ def demand_intermittency(sales: DataFrame) -> DataFrame:
 
 
 def rolling_demand(sales: DataFrame, days: int = 28) -> DataFrame:
-    """Trailing ``days``-day quantity and line count per part for every calendar date.
-
-    A running total minus the running total ``days`` rows earlier: O(1) per row, where a
-    bounded frame would re-add all ``days`` rows for every row. The window reuses the
-    dense series' partitioning by part, and each part's series is bounded by the
-    calendar, not by the part's sales.
-    """
-    dense = _dense_by_part(sales)
-    in_order = Window.partitionBy("part_id").orderBy("calendar_date")
-    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    cum = dense.select(
-        "part_id", "calendar_date", F.sum("q").over(upto).alias("cq"), F.sum("n").over(upto).alias("cn")
-    )
-    return cum.select(
+    """Trailing ``days``-day quantity and line count per part for every calendar date."""
+    return _moving_total(sales, days).select(
         "part_id",
         "calendar_date",
-        _from_cents(F.col("cq") - F.coalesce(F.lag("cq", days).over(in_order), F.lit(0))).alias(f"qty_{days}d"),
-        (F.col("cn") - F.coalesce(F.lag("cn", days).over(in_order), F.lit(0))).cast("bigint").alias(f"sale_lines_{days}d"),
+        _from_cents(F.col("q")).alias(f"qty_{days}d"),
+        F.col("n").cast("bigint").alias(f"sale_lines_{days}d"),
     )
 
 

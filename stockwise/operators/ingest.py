@@ -8,7 +8,7 @@ so a line is identified by ``(batch_id, line_no)`` and kept once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions.parsing import iso_date, plain_decimal, plain_integer
@@ -17,10 +17,6 @@ from stockwise.schemas import PARTS_COLUMNS, QUARANTINE_COLUMNS, SALES_COLUMNS
 PART_EXPORT_FIELDS = ["descricao", "categoria", "fornecedor", "custo", "prazo_entrega", "ativo"]
 SALE_RAW_FIELDS = ["codigo_peca", "data", "quantidade", "valor_unit", "num_os"]
 
-# sale_id packs the line key: batch_id in the high bits, line_no in the low 31 bits.
-LINE_NO_BITS = 31
-MAX_BATCH_ID = 2 ** (63 - LINE_NO_BITS) - 1
-
 
 def first_line_per_code(part_export: DataFrame) -> DataFrame:
     """One row per exact ``codigo``: every column of its lowest ``line_no``, plus ``copies``.
@@ -73,13 +69,30 @@ def distinct_lines(sale_export: DataFrame) -> DataFrame:
     return sale_export.select(*LINE_COLUMNS).distinct()
 
 
-def sale_id(batch_id: Column, line_no: Column) -> Column:
-    """A stable surrogate key derived from the line key, so reruns assign the same ids."""
-    packed = batch_id * F.lit(2**LINE_NO_BITS) + line_no
-    in_range = (line_no >= 0) & (batch_id >= 0) & (batch_id <= F.lit(MAX_BATCH_ID))
-    return F.when(in_range, packed).otherwise(
-        F.raise_error(F.lit("batch_id or line_no out of the range of sale ids"))
-    ).cast("bigint")
+def counted_lines(sale_export: DataFrame) -> DataFrame:
+    """``distinct_lines`` with ``copies``, how often each line was delivered."""
+    return sale_export.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def number_files(sale_export: DataFrame, after: int = 0) -> DataFrame:
+    """(batch_id, file_no): the nightly files numbered from ``after + 1`` in order of batch_id.
+
+    The window orders one row per nightly file, not the lines.
+    """
+    files = sale_export.select("batch_id").distinct()
+    number = F.row_number().over(Window.orderBy("batch_id")) + F.lit(after)
+    return files.select("batch_id", number.cast("bigint").alias("file_no"))
+
+
+def with_sale_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``sale_id``: the number of the line's file in the high half, line_no in the low.
+
+    Any batch_id and any line_no fit, and lines of the same numbered files always get the
+    same ids.
+    """
+    low = F.col("line_no").cast("bigint") + F.lit(2**31)
+    numbered = lines.join(files.select("batch_id", "file_no"), "batch_id")
+    return numbered.withColumn("sale_id", F.col("file_no") * F.lit(2**32) + low).drop("file_no")
 
 
 def resolve_lines(lines: DataFrame, parts: DataFrame, how: str = "inner") -> DataFrame:
@@ -109,18 +122,9 @@ def resolve_lines(lines: DataFrame, parts: DataFrame, how: str = "inner") -> Dat
 
 
 def well_formed_sales(resolved: DataFrame) -> DataFrame:
-    """The sales rows of resolved lines without a failing reason."""
-    return resolved.where(F.col("reason").isNull()).select(
-        sale_id(F.col("batch_id"), F.col("line_no")).alias("sale_id"),
-        "part_id",
-        "sale_date",
-        "quantity",
-        "unit_price",
-        "line_total",
-        F.col("num_os").alias("order_ref"),
-        "batch_id",
-        "line_no",
-    ).select(*SALES_COLUMNS)
+    """The sales rows of resolved lines without a failing reason; with ids if the lines have them."""
+    sales = resolved.where(F.col("reason").isNull()).withColumnRenamed("num_os", "order_ref")
+    return sales.select(*[c for c in SALES_COLUMNS if c in sales.columns])
 
 
 def quarantined_lines(resolved: DataFrame) -> DataFrame:

@@ -180,12 +180,10 @@ def days_since_last_sale(sales: DataFrame, parts: DataFrame, as_of: dt.date) ->
 
 def dead_stock_parts(sales: DataFrame, parts: DataFrame, cutoff: dt.date) -> DataFrame:
     """Active parts with no sale on or after ``cutoff``, with their last earlier sale."""
-    in_window = sales.where(F.col("sale_date") >= F.lit(cutoff)).select("part_id").distinct()
-    before = sales.where(F.col("sale_date") < F.lit(cutoff)).groupBy("part_id").agg(
-        F.max("sale_date").alias("last_sale_date")
-    )
+    last = sales.groupBy("part_id").agg(F.max("sale_date").alias("last_sale_date"))
     active = parts.where(F.col("active")).select("part_id", "part_code", "description")
-    return active.join(in_window, "part_id", "left_anti").join(before, "part_id", "left").select(
+    sold_lately = F.coalesce(F.col("last_sale_date") >= F.lit(cutoff), F.lit(False))
+    return active.join(last, "part_id", "left").where(~sold_lately).select(
         "part_id", "part_code", "description", "last_sale_date"
     )
 

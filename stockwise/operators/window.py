@@ -17,9 +17,13 @@ def recent_sales(sales: DataFrame, as_of: dt.date, window_days: int = 365) -> Da
     """Sales dated on or after the cutoff, with no upper bound: future-dated sales count.
 
     The bound is a date literal, so on a stored sales table it reaches the Parquet scan
-    as a pushed filter and skips old row groups and partitions.
+    as a pushed filter; where the table is laid out by ``sale_month``, the scan skips the
+    folders of earlier months.
     """
-    return sales.where(F.col("sale_date") >= F.lit(cutoff_date(as_of, window_days)))
+    first = cutoff_date(as_of, window_days)
+    if "sale_month" in sales.columns:
+        sales = sales.where(F.col("sale_month") >= F.lit(first.replace(day=1)))
+    return sales.where(F.col("sale_date") >= F.lit(first))
 
 
 def sales_up_to(sales: DataFrame, as_of: dt.date) -> DataFrame:

@@ -12,7 +12,7 @@ from stockwise.operators.ingest import conform_parts
 from stockwise.operators.policy import policy_columns, round_policy
 from stockwise.operators.window import recent_sales
 from stockwise.plans.loads import PARTS_TABLE, stored_parts, warehouse_for, load_parts_frame
-from stockwise.plans.star import resolve_as_of, star_from_exports
+from stockwise.plans.star import resolve_as_of, star_of
 from stockwise.plans.storage import Warehouse
 from stockwise.sources.exports import read_table
 
@@ -53,8 +53,8 @@ def policy_with_quoted_lead_times(
     spark: SparkSession, source: str, as_of: dt.date | str | None = None, params: PolicyParams = DEFAULTS
 ) -> DataFrame:
     """The inventory policy with the lead times suppliers quoted merged into the parts."""
-    star = star_from_exports(spark, source)
-    day = resolve_as_of(star.sale_export, as_of)
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
     parts = leadtime.merge_lead_times(star.parts, read_table(spark, source, "lead_time_updates"))
     window = recent_sales(star.sales, day, params.window_days)
     return round_policy(policy_columns(window, parts, params))

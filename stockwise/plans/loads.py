@@ -22,7 +22,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from stockwise.operators.ingest import conform_parts, distinct_lines, resolve_lines, sale_id
+from stockwise.operators.ingest import (
+    conform_parts,
+    distinct_lines,
+    number_files,
+    resolve_lines,
+    with_sale_ids,
+)
 from stockwise.plans.storage import Warehouse, shared_root
 from stockwise.schemas import PARTS, PARTS_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS, SALES, SALES_COLUMNS
 from stockwise.sources.exports import read_table
@@ -35,6 +41,7 @@ QUARANTINED = "quarantined"
 MANIFEST = StructType(
     [
         StructField("batch_id", LongType(), False),
+        StructField("file_no", LongType(), False),
         StructField("export_date", DateType(), True),
         StructField("lines_written", LongType(), False),
         StructField("lines_quarantined", LongType(), False),
@@ -43,8 +50,9 @@ MANIFEST = StructType(
 LINES = StructType(
     SALES.fields
     + [f for f in QUARANTINE.fields if f.name not in ("batch_id", "line_no")]
-    + [StructField("status", StringType(), False)]
+    + [StructField("status", StringType(), False), StructField("sale_month", DateType(), True)]
 )
+LINE_FIELDS = StructType([f for f in LINES.fields if f.name != "status"])
 
 
 class LoadError(RuntimeError):
@@ -100,15 +108,19 @@ def loaded_batches(wh: Warehouse) -> DataFrame:
     return wh.read_segments(SALES_TABLE, "manifest", MANIFEST)
 
 
+def dated_sales(wh: Warehouse) -> DataFrame:
+    """All loaded sale rows with ``sale_month``, the first of the month, by which they are laid out."""
+    found = wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={LOADED}")
+    return found.select(*SALES_COLUMNS, "sale_month")
+
+
 def stored_sales(wh: Warehouse) -> DataFrame:
     """All loaded sale rows of committed segments."""
-    schema = StructType([f for f in LINES.fields if f.name != "status"])
-    return wh.read_segments(SALES_TABLE, f"lines/status={LOADED}", schema).select(*SALES_COLUMNS)
+    return dated_sales(wh).select(*SALES_COLUMNS)
 
 
 def stored_quarantine(wh: Warehouse) -> DataFrame:
-    schema = StructType([f for f in LINES.fields if f.name != "status"])
-    return wh.read_segments(SALES_TABLE, f"lines/status={QUARANTINED}", schema).select(*QUARANTINE_COLUMNS)
+    return wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={QUARANTINED}").select(*QUARANTINE_COLUMNS)
 
 
 def _segment_lines(resolved: DataFrame) -> DataFrame:
@@ -116,7 +128,7 @@ def _segment_lines(resolved: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull()
     raw = [F.when(~ok, F.col(c)).alias(c) for c in ("codigo_peca", "data", "quantidade", "valor_unit", "num_os")]
     return resolved.select(
-        F.when(ok, sale_id(F.col("batch_id"), F.col("line_no"))).alias("sale_id"),
+        F.when(ok, F.col("sale_id")).alias("sale_id"),
         "part_id",
         F.when(ok, F.col("sale_date")).alias("sale_date"),
         F.when(ok, F.col("quantity")).alias("quantity"),
@@ -128,13 +140,13 @@ def _segment_lines(resolved: DataFrame) -> DataFrame:
         *raw,
         "reason",
         F.when(ok, F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("status"),
+        F.when(ok, F.trunc("sale_date", "month")).alias("sale_month"),
     )
 
 
 @dataclass(frozen=True)
 class SegmentResult:
     manifest: DataFrame
-    rows_read: int
     written: int
     quarantined: int
 
@@ -142,34 +154,39 @@ class SegmentResult:
 def write_sales_segment(wh: Warehouse, sale_export: DataFrame, parts: DataFrame, strict: bool = False) -> SegmentResult:
     """Load the nightly files of ``sale_export`` not yet in a committed segment.
 
-    Lines are written in one job, partitioned by status and sorted by sale date within
-    each file, so later window filters skip row groups. The manifest (one row per nightly
-    file, with lines written and quarantined) is written last and commits the segment.
-    With ``strict`` a single malformed matched line refuses the whole load, before
-    commit, so nothing becomes visible.
+    Lines are written in one job, in folders by status and month of sale, so later window
+    filters read only their months. The manifest (one row per nightly file, with its
+    number and its lines written and quarantined) is written last and commits the segment.
+    With ``strict`` the lines are read once more beforehand, and a single malformed matched
+    line refuses the whole load before anything is written.
     """
     spark = sale_export.sparkSession
-    done = loaded_batches(wh).select("batch_id")
+    loaded = loaded_batches(wh)
     # One row per nightly file ever loaded: bounded by the number of nights, not by lines.
-    pending = sale_export.join(F.broadcast(done), "batch_id", "left_anti")
+    pending = sale_export.join(F.broadcast(loaded.select("batch_id")), "batch_id", "left_anti")
+    files = number_files(pending, after=loaded.agg(F.max("file_no")).first()[0] or 0).checkpoint()
+    if strict:
+        malformed = resolve_lines(distinct_lines(pending), parts).where(F.col("reason").isNotNull()).count()
+        if malformed:
+            raise LoadError(f"sales load refused: {malformed} malformed matched line(s); nothing written")
     obs = Observation("sales_segment")
-    resolved = resolve_lines(distinct_lines(pending), parts)
+    resolved = resolve_lines(with_sale_ids(distinct_lines(pending), files), parts)
     lines = _segment_lines(resolved).observe(
         obs,
         F.count_if(F.col("status") == LOADED).alias("written"),
         F.count_if(F.col("status") == QUARANTINED).alias("quarantined"),
     )
-    seg = wh.new_segment(SALES_TABLE)
-    lines.sortWithinPartitions("status", "sale_date").write.partitionBy("status").parquet(f"{seg}/lines")
+    segment = wh.new_segment()
+    lines_path, manifest_path = (wh.segment_path(SALES_TABLE, part, segment) for part in ("lines", "manifest"))
+    # Rows of a month meet in few tasks, of even size, so a month has few files.
+    dealt = lines.hint("rebalance", "status", "sale_month").sortWithinPartitions("status", "sale_month", "sale_date")
+    dealt.write.partitionBy("status", "sale_month").parquet(lines_path)
     counts = obs.get
     written, quarantined = int(counts.get("written") or 0), int(counts.get("quarantined") or 0)
-    if strict and quarantined:
-        wh.remove_own(seg)
-        raise LoadError(f"sales load refused: {quarantined} malformed matched line(s); nothing committed")
     batches = pending.groupBy("batch_id").agg(F.min("export_date").alias("export_date"))
     if written + quarantined:
         per_batch = (
-            spark.read.schema(LINES).parquet(f"{seg}/lines")
+            spark.read.schema(LINES).parquet(lines_path)
             .groupBy("batch_id")
             .agg(
                 F.count_if(F.col("status") == LOADED).alias("lines_written"),
@@ -178,15 +195,16 @@ def write_sales_segment(wh: Warehouse, sale_export: DataFrame, parts: DataFrame,
         )
     else:
         per_batch = spark.createDataFrame([], "batch_id bigint, lines_written bigint, lines_quarantined bigint")
-    manifest = batches.join(per_batch, "batch_id", "left").select(
+    manifest = files.join(batches, "batch_id").join(per_batch, "batch_id", "left").select(
         "batch_id",
+        "file_no",
         "export_date",
         F.coalesce("lines_written", F.lit(0)).cast("bigint").alias("lines_written"),
         F.coalesce("lines_quarantined", F.lit(0)).cast("bigint").alias("lines_quarantined"),
     )
-    manifest.write.parquet(f"{seg}/manifest")
-    result = spark.read.schema(MANIFEST).parquet(f"{seg}/manifest")
-    return SegmentResult(result, -1, written, quarantined)
+    manifest.write.parquet(manifest_path)
+    result = spark.read.schema(MANIFEST).parquet(manifest_path).drop("file_no")
+    return SegmentResult(result, written, quarantined)
 
 
 # -- jobs over a source folder -------------------------------------------------------------
@@ -230,9 +248,10 @@ def load_star_schema(spark: SparkSession, source: str, warehouse: str | Warehous
     wh = warehouse_for(spark, warehouse)
     part_export = read_table(spark, source, "part_export")
     sale_export = read_table(spark, source, "sale_export")
+    before = stored_parts(wh).count()
     parts = load_parts_frame(wh, part_export)
     parts_read = part_export.count()
-    parts_written = parts.count()
+    parts_written = parts.count() - before
     seg = write_sales_segment(wh, sale_export, stored_parts(wh))
     sales_read = sale_export.count()
     rows = [

@@ -22,7 +22,7 @@ from stockwise.plans.loads import (
     stored_sales,
     warehouse_for,
 )
-from stockwise.plans.star import resolve_as_of, star_from_exports
+from stockwise.plans.star import resolve_as_of, star_of
 from stockwise.plans.storage import Warehouse
 from stockwise.schemas import POLICY
 from stockwise.sources.exports import read_table
@@ -51,8 +51,8 @@ def inventory_policy(
 ) -> DataFrame:
     """Flagship: compute the policy from the exports of ``source`` and publish it."""
     wh = warehouse_for(spark, warehouse)
-    star = star_from_exports(spark, source)
-    day = resolve_as_of(star.sale_export, as_of)
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
     return publish_policy(wh, recent_sales(star.sales, day, params.window_days), star.parts, params)
 
 
@@ -102,20 +102,41 @@ def _months_back(end: dt.date, months: int) -> dt.date:
     return dt.date(y, m, calendar.monthrange(y, m)[1])
 
 
-def policy_by_as_of(daily: DataFrame, parts: DataFrame, params: PolicyParams = DEFAULTS) -> DataFrame:
-    """Policy rows per ``(as_of, part)`` from per-(as_of, part, day) demand rows.
+def _windows_of_pieces(ends: list[dt.date], window_days: int) -> tuple[list[dt.date], list[list[dt.date]]]:
+    """The dates at which a window begins or has just ended, in order, and for each stretch
+    from one of them to the next the ends of the windows that hold it."""
+    edges = sorted({e - dt.timedelta(days=window_days) for e in ends} | {e + dt.timedelta(days=1) for e in ends})
+    return edges, [[e for e in ends if e - dt.timedelta(days=window_days) <= x <= e] for x in edges]
 
-    Each as_of date is a group of the bucketed prefix sum, so all dates are classified
-    in one distributed pass.
+
+def policy_by_as_of(
+    daily: DataFrame, parts: DataFrame, ends: list[dt.date], params: PolicyParams = DEFAULTS
+) -> DataFrame:
+    """Policy rows per ``(as_of, part)`` for the windows that end on ``ends``.
+
+    The windows overlap, but their edges cut the calendar into pieces that lie wholly inside
+    or outside each. Demand per part and day is summed per piece, and only those sums are
+    copied to the windows. Each as_of date is a group of the bucketed prefix sum, so all
+    dates are classified in one distributed pass.
     """
-    moments = daily.groupBy("as_of", "part_id").agg(
+    edges, windows = _windows_of_pieces(ends, params.window_days)
+    piece = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= F.col("sale_date")))
+    sums = ["total_quantity", "total_value", "sum_sq"]
+    pieces = daily.where(F.col("sale_date").between(edges[0], ends[-1])).groupBy("part_id", piece.alias("piece")).agg(
         F.sum("quantity").alias("total_quantity"),
         F.sum("value").alias("total_value"),
         F.sum(F.col("quantity") * F.col("quantity")).alias("sum_sq"),
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
+    )
+    holders = F.array(*[F.array(*[F.lit(e) for e in w]).cast("array<date>") for w in windows])
+    copied = pieces.withColumn("as_of", F.explode(F.element_at(holders, F.col("piece"))))
+    moments = copied.groupBy("as_of", "part_id").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
     ).checkpoint(eager=True)
-    classified = classify_abc(moments, params.a_pct, params.b_pct, group_cols=["as_of"], checkpoint=False)
+    classified = classify_abc(moments, params.a_pct, params.b_pct, group_cols=["as_of"])
     span = moments.groupBy("as_of").agg(
         (F.datediff(F.max("last_sale"), F.min("first_sale")) + 1).cast("int").alias("calendar_days")
     )
@@ -144,30 +165,15 @@ def monthly_policy_backtest(
     """The policy at every month end, using only sales dated on or before it.
 
     Defaults: the month end of the newest nightly file and the ``months − 1`` before it.
-    Daily per-part totals are fanned out to each month end whose window holds them (at
-    most 13 per row), never the raw sales.
+    Only sums over the pieces between window edges are copied to the month ends.
     """
-    star = star_from_exports(spark, source)
-    last = resolve_as_of(star.sale_export, last_month_end)
+    star = star_of(spark, source)
+    last = resolve_as_of(star.nights, last_month_end)
     if last_month_end is None:
         last = dt.date(last.year, last.month, calendar.monthrange(last.year, last.month)[1])
-    first = resolve_as_of(star.sale_export, first_month_end) if first_month_end else _months_back(last, months - 1)
+    first = resolve_as_of(star.nights, first_month_end) if first_month_end else _months_back(last, months - 1)
     ends = month_ends(first, last)
-    daily = daily_part_quantity(star.sales).where(
-        (F.col("sale_date") >= F.lit(ends[0] - dt.timedelta(days=params.window_days)))
-        & (F.col("sale_date") <= F.lit(ends[-1]))
-    )
-    ends_col = F.array(*[F.lit(e) for e in ends])
-    fanned = daily.select(
-        "*",
-        F.explode(
-            F.filter(
-                ends_col,
-                lambda e: (F.col("sale_date") <= e) & (F.col("sale_date") >= F.date_sub(e, params.window_days)),
-            )
-        ).alias("as_of"),
-    )
-    policies = policy_by_as_of(fanned, star.parts, params)
+    policies = policy_by_as_of(daily_part_quantity(star.sales), star.parts, ends, params)
     per = policies.groupBy("as_of").agg(
         *[F.count_if(F.col("abc_class") == k).alias(f"parts_{k.lower()}") for k in ("A", "B", "C")],
         F.sum("total_value").alias("total_value"),
@@ -199,18 +205,17 @@ def abc_class_changes(
     """Parts whose ABC class moved between two dates, appeared or dropped out.
 
     Defaults: the night of the newest nightly file and the same day a year earlier.
-    Both sides are classified in one grouped prefix-sum pass.
+    The sales are read once, each with the dates whose windows hold it, and both sides are
+    classified in one grouped prefix-sum pass.
     """
-    star = star_from_exports(spark, source)
-    after = resolve_as_of(star.sale_export, as_of_after)
-    before = resolve_as_of(star.sale_export, as_of_before) if as_of_before else _year_before(after)
-    sides = []
-    for name, day in (("before", before), ("after", after)):
-        w = star.sales.where(
-            (F.col("sale_date") <= F.lit(day)) & (F.col("sale_date") >= F.lit(day - dt.timedelta(days=params.window_days)))
-        )
-        sides.append(w.select("part_id", "line_total", F.lit(name).alias("side")))
-    both = sides[0].unionByName(sides[1])
+    star = star_of(spark, source)
+    after = resolve_as_of(star.nights, as_of_after)
+    before = resolve_as_of(star.nights, as_of_before) if as_of_before else _year_before(after)
+    sides = [
+        F.when(F.col("sale_date").between(day - dt.timedelta(days=params.window_days), day), F.lit(name))
+        for name, day in (("before", before), ("after", after))
+    ]
+    both = star.sales.withColumn("side", F.explode(F.array_compact(F.array(*sides))))
     totals = both.groupBy("side", "part_id").agg(F.sum("line_total").alias("total_value"))
     classified = classify_abc(totals, params.a_pct, params.b_pct, group_cols=["side"])
     wide = classified.groupBy("part_id").agg(

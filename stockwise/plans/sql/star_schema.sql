@@ -19,7 +19,7 @@ parts AS (
     QUALIFY row_number() OVER (PARTITION BY codigo ORDER BY line_no) = 1
 ),
 lines AS (
-    SELECT * FROM sale_export
+    SELECT *, dense_rank() OVER (ORDER BY batch_id) AS file_no FROM sale_export
     QUALIFY row_number() OVER (PARTITION BY batch_id, line_no ORDER BY export_date) = 1
 ),
 parsed AS (
@@ -49,7 +49,7 @@ resolved AS (
 ),
 sales AS (
     SELECT
-        batch_id * 2147483648 + line_no AS sale_id,
+        file_no * 4294967296 + line_no + 2147483648 AS sale_id,
         part_id, sale_date, quantity, unit_price, line_total,
         num_os AS order_ref, batch_id, line_no
     FROM resolved

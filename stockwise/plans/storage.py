@@ -61,12 +61,6 @@ class Warehouse:
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{SUCCESS}")
 
-    def remove_own(self, path: str) -> None:
-        """Delete an uncommitted folder this run created under the warehouse root."""
-        if not path.startswith(self.root + "/"):
-            raise ValueError("only folders under the warehouse root can be removed")
-        self._fs(path).delete(self._path(path), True)
-
     @staticmethod
     def new_name(prefix: str) -> str:
         return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -98,21 +92,23 @@ class Warehouse:
         return self._empty(schema)
 
     # -- segmented tables ----------------------------------------------------------------
+    def segment_path(self, table: str, part: str, segment: str) -> str:
+        """Folder of one part (``lines`` or ``manifest``) of a segment."""
+        return f"{self.root}/{table}/{part}/segment={segment}"
+
     def segments(self, table: str) -> list[str]:
         """Committed segments: those whose manifest finished writing."""
-        base = f"{self.root}/{table}"
-        return [
-            f"{base}/{s}"
-            for s in self.children(base)
-            if s.startswith("seg") and self.committed(f"{base}/{s}/manifest")
-        ]
-
-    def new_segment(self, table: str) -> str:
-        return f"{self.root}/{table}/{self.new_name('seg')}"
-
-    def read_segments(self, table: str, part: str, schema: StructType) -> DataFrame:
-        """Union of ``<segment>/<part>`` over committed segments, read as one scan."""
-        paths = [f"{s}/{part}" for s in self.segments(table) if self.exists(f"{s}/{part}")]
+        names = [n.removeprefix("segment=") for n in self.children(f"{self.root}/{table}/manifest")]
+        return [n for n in names if self.committed(self.segment_path(table, "manifest", n))]
+
+    def new_segment(self) -> str:
+        return self.new_name("")
+
+    def read_segments(self, table: str, part: str, schema: StructType, folder: str = "") -> DataFrame:
+        """A part of all committed segments, or one partition ``folder`` of it, read as one scan."""
+        paths = [f"{self.segment_path(table, part, s)}/{folder}".rstrip("/") for s in self.segments(table)]
+        paths = [p for p in paths if self.exists(p)]
         if not paths:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}/{part}")
+        return reader.parquet(*paths)

@@ -42,12 +42,7 @@ def write_headered_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered UTF-8 CSV, replacing any earlier folder at ``path``.
 
     Fields holding a comma, quote or line break are quoted with inner quotes doubled;
-    NULL is an empty unquoted field; dates are ``yyyy-MM-dd``.
+    NULL is an empty unquoted field; every value is written as its text in Spark SQL.
     """
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
+    texts = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    texts.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

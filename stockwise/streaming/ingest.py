@@ -2,14 +2,16 @@
 
 A file stream of raw sale lines feeds ``foreachBatch``. Each micro-batch (epoch):
 
-1. drops replayed copies inside the micro-batch, then lines already stored by earlier
-   epochs; only stored lines of the micro-batch's own nightly files are read, since a
-   replay always carries its file's ``batch_id``;
+1. drops replayed copies inside the micro-batch, then lines already stored. A replay always
+   carries its file's ``batch_id``, so only the lines of earlier epochs that hold one of the
+   micro-batch's own nightly files are read; without a replay, none are;
 2. resolves codes against the parts and writes loaded, quarantined and unmatched lines
    to ``lines/epoch=<id>`` (one job, partitioned by status);
-3. folds the micro-batch into the running aggregates — per part, per part and day, per
-   unmatched code, per nightly file — written as ``<aggregate>/epoch=<id>`` from the
-   previous epoch's version.
+3. writes what the micro-batch adds to the running aggregates — per part, per part and day,
+   per unmatched code, per nightly file — to ``<aggregate>/epoch=<id>``.
+
+An aggregate is the sum of its epochs. Every ``EPOCHS_PER_TOTAL`` epochs their sum so far is
+written as ``<aggregate>/total=<id>``, and readers start from the newest one.
 
 Outputs of an epoch are overwritten when the epoch is retried, and the stream's
 checkpoint records which epochs committed, so stopping and restarting at any point gives
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from stockwise.operators.ingest import distinct_lines, resolve_lines, sale_id
+from stockwise.operators.ingest import counted_lines, number_files, resolve_lines, with_sale_ids
 from stockwise.plans.storage import Warehouse
-from stockwise.schemas import QUARANTINE_COLUMNS, SALES_COLUMNS
+from stockwise.schemas import QUARANTINE_COLUMNS, SALES, SALES_COLUMNS
 
 SALE_EXPORT = StructType(
     [
@@ -44,7 +46,35 @@ SALE_EXPORT = StructType(
     ]
 )
 
-AGGREGATES = ("part_totals", "daily_demand", "unmatched_codes", "batch_rows", "batch_lines")
+#: A stored line: the sale's columns when it is well-formed, and the fields as delivered.
+LINES = StructType(
+    SALES.fields
+    + [f for f in SALE_EXPORT.fields if f.name in ("export_date", "codigo_peca", "data", "quantidade", "valor_unit", "num_os")]
+    + [StructField("reason", StringType()), StructField("status", StringType())]
+)
+
+EPOCHS_PER_TOTAL = 50
+
+#: Keys of each running aggregate, and how its other columns combine.
+AGGREGATES = {
+    "part_totals": (
+        ["part_id"],
+        {"total_quantity": "sum", "total_value": "sum", "sale_lines": "sum", "last_sale_date": "max"},
+    ),
+    "daily_demand": (["part_id", "sale_date"], {"quantity": "sum", "sale_lines": "sum"}),
+    "unmatched_codes": (
+        ["codigo_peca"],
+        {"lines": "sum", "first_export_date": "min", "last_export_date": "max"},
+    ),
+    "files": (
+        ["batch_id"],
+        {
+            "file_no": "min", "export_date": "min", "rows": "sum", "lines": "sum",
+            "unmatched": "sum", "quarantined": "sum", "written": "sum", "late": "sum",
+        },
+    ),
+    "file_epochs": (["batch_id", "epoch"], {}),
+}
 
 
 @dataclass
@@ -53,39 +83,58 @@ class StreamTables:
 
     wh: Warehouse
 
-    @property
-    def lines(self) -> str:
-        return f"{self.wh.root}/stream_lines"
-
-    def aggregate(self, name: str) -> str:
+    def folder(self, name: str) -> str:
         return f"{self.wh.root}/stream_{name}"
 
-    # -- reading committed epochs -------------------------------------------------------
-    def _epochs(self, base: str, before: int | None = None) -> list[tuple[int, str]]:
-        out = []
+    def _committed(self, base: str, kind: str, before: int | None) -> list[tuple[int, str]]:
+        """(epoch, folder) of the committed folders ``<kind>=<epoch>``, oldest first."""
+        found = []
         for name in self.wh.children(base):
-            if name.startswith("epoch="):
-                k = int(name.split("=", 1)[1])
-                if (before is None or k < before) and self.wh.committed(f"{base}/{name}"):
-                    out.append((k, f"{base}/{name}"))
-        return sorted(out)
-
-    def stored_lines(self, status: str, before: int | None = None) -> DataFrame | None:
-        paths = [p for _, p in self._epochs(self.lines, before) if self.wh.exists(f"{p}/status={status}")]
-        if not paths:
-            return None
-        return self.wh.spark.read.parquet(*[f"{p}/status={status}" for p in paths])
-
-    def latest_aggregate(self, name: str, before: int | None = None) -> DataFrame | None:
-        epochs = self._epochs(self.aggregate(name), before)
-        return self.wh.spark.read.parquet(epochs[-1][1]) if epochs else None
+            label, _, epoch = name.partition("=")
+            if label == kind and (before is None or int(epoch) < before) and self.wh.committed(f"{base}/{name}"):
+                found.append((int(epoch), f"{base}/{name}"))
+        return sorted(found)
+
+    def stored_lines(self, status: str | None = None, epochs: set[int] | None = None) -> DataFrame | None:
+        """Lines of all epochs or of some, of one status or of all."""
+        folders = [p for e, p in self._committed(self.folder("lines"), "epoch", None) if epochs is None or e in epochs]
+        if status:
+            folders = [f"{p}/status={status}" for p in folders if self.wh.exists(f"{p}/status={status}")]
+        reader = self.wh.spark.read.schema(LINES).option("basePath", self.folder("lines"))
+        return reader.parquet(*folders) if folders else None
+
+    def aggregate(self, name: str, before: int | None = None) -> DataFrame | None:
+        """A running aggregate over all epochs, or over those before one; None without any."""
+        base = self.folder(name)
+        totals = self._committed(base, "total", before)[-1:]
+        since = totals[0][0] if totals else -1
+        parts = [p for e, p in self._committed(base, "epoch", before) if e > since]
+        paths = [p for _, p in totals] + parts
+        return _combined(name, self.wh.spark.read.parquet(*paths)) if paths else None
+
+    def add(self, name: str, epoch: int, change: DataFrame) -> None:
+        """Write what an epoch adds to an aggregate, and from time to time the sum so far."""
+        change.write.mode("overwrite").parquet(f"{self.folder(name)}/epoch={epoch}")
+        if (epoch + 1) % EPOCHS_PER_TOTAL == 0:
+            total = self.aggregate(name, epoch + 1)
+            total.write.mode("overwrite").parquet(f"{self.folder(name)}/total={epoch}")
+
+
+def _combined(name: str, changes: DataFrame) -> DataFrame:
+    """The sum of an aggregate's changes, with the column types they have."""
+    keys, others = AGGREGATES[name]
+    if not others:
+        return changes.select(*keys).distinct()
+    return changes.groupBy(*keys).agg(
+        *[getattr(F, how)(c).cast(changes.schema[c].dataType).alias(c) for c, how in others.items()]
+    )
 
 
 def _line_status(resolved_left: DataFrame) -> DataFrame:
     matched = F.col("part_id").isNotNull()
     ok = matched & F.col("reason").isNull()
     return resolved_left.select(
-        F.when(ok, sale_id(F.col("batch_id"), F.col("line_no"))).alias("sale_id"),
+        F.when(ok, F.col("sale_id")).alias("sale_id"),
         "part_id", "sale_date", "quantity", "unit_price", "line_total",
         F.col("num_os").alias("order_ref"),
         "batch_id", "line_no", "export_date", "codigo_peca", "data", "quantidade", "valor_unit", "num_os", "reason",
@@ -93,77 +142,64 @@ def _line_status(resolved_left: DataFrame) -> DataFrame:
     )
 
 
-def _fold(previous: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str], maxes=(), mins=()) -> DataFrame:
-    """Combine a running aggregate with a micro-batch's aggregate of the same shape."""
-    both = delta if previous is None else previous.unionByName(delta)
-    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes] + [F.min(c).alias(c) for c in mins]
-    return both.groupBy(*keys).agg(*aggs)
+def _numbered_files(known: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """(batch_id, file_no) of the micro-batch's nightly files: as known, or numbered after those."""
+    if known is None:
+        return number_files(raw)
+    last = known.agg(F.max("file_no")).first()[0] or 0
+    new = raw.select("batch_id").distinct().join(known, "batch_id", "left_anti")
+    seen = known.join(raw.select("batch_id").distinct(), "batch_id", "left_semi")
+    return seen.select("batch_id", "file_no").unionByName(number_files(new, after=last))
 
 
 def process_micro_batch(tables: StreamTables, parts: DataFrame, batch: DataFrame, epoch_id: int) -> None:
     """Ingest one micro-batch; safe to call again for the same epoch."""
     spark = batch.sparkSession
-    wh = tables.wh
     raw = batch.select(*[f.name for f in SALE_EXPORT.fields]).persist()
     try:
-        lines = distinct_lines(raw)
-        ids = [r[0] for r in lines.select("batch_id").distinct().collect()]
-        seen = [tables.stored_lines(s, before=epoch_id) for s in ("loaded", "quarantined", "unmatched")]
-        seen = [s.select("batch_id", "line_no").where(F.col("batch_id").isin(ids)) for s in seen if s is not None]
-        if seen:
-            known = seen[0]
-            for s in seen[1:]:
-                known = known.unionByName(s)
-            lines = lines.join(known, ["batch_id", "line_no"], "left_anti")
-        status = _line_status(resolve_lines(lines, parts, how="left"))
-        out = f"{tables.lines}/epoch={epoch_id}"
+        files = _numbered_files(tables.aggregate("files", epoch_id), raw).checkpoint()
+        lines = counted_lines(raw).drop("copies")
+        holders = tables.aggregate("file_epochs", epoch_id)
+        if holders is not None:
+            # At most one row per epoch: those that hold lines of the same nightly files.
+            epochs = {r["epoch"] for r in holders.join(files, "batch_id").select("epoch").distinct().collect()}
+            if epochs:
+                seen = tables.stored_lines(epochs=epochs).select("batch_id", "line_no")
+                lines = lines.join(seen, ["batch_id", "line_no"], "left_anti")
+        status = _line_status(resolve_lines(with_sale_ids(lines, files), parts, how="left"))
+        out = f"{tables.folder('lines')}/epoch={epoch_id}"
         status.write.mode("overwrite").partitionBy("status").parquet(out)
-        new = spark.read.schema(status.schema).parquet(out)
+        new = spark.read.schema(LINES).parquet(out)
 
         loaded = new.where(F.col("status") == "loaded")
-        _write_agg(tables, "part_totals", epoch_id, _fold(
-            tables.latest_aggregate("part_totals", epoch_id),
-            loaded.groupBy("part_id").agg(
-                F.sum("quantity").cast("decimal(22,2)").alias("total_quantity"),
-                F.sum("line_total").cast("decimal(22,2)").alias("total_value"),
-                F.count(F.lit(1)).alias("sale_lines"),
-                F.max("sale_date").alias("last_sale_date"),
-            ),
-            ["part_id"], ["total_quantity", "total_value", "sale_lines"], maxes=["last_sale_date"],
-        ))
-        _write_agg(tables, "daily_demand", epoch_id, _fold(
-            tables.latest_aggregate("daily_demand", epoch_id),
-            loaded.groupBy("part_id", "sale_date").agg(
-                F.sum("quantity").cast("decimal(22,2)").alias("quantity"), F.count(F.lit(1)).alias("sale_lines")
-            ),
-            ["part_id", "sale_date"], ["quantity", "sale_lines"],
+        tables.add("part_totals", epoch_id, loaded.groupBy("part_id").agg(
+            F.sum("quantity").cast("decimal(22,2)").alias("total_quantity"),
+            F.sum("line_total").cast("decimal(22,2)").alias("total_value"),
+            F.count(F.lit(1)).alias("sale_lines"),
+            F.max("sale_date").alias("last_sale_date"),
         ))
-        _write_agg(tables, "unmatched_codes", epoch_id, _fold(
-            tables.latest_aggregate("unmatched_codes", epoch_id),
-            new.where(F.col("status") == "unmatched").groupBy("codigo_peca").agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.min("export_date").alias("first_export_date"),
-                F.max("export_date").alias("last_export_date"),
-            ),
-            ["codigo_peca"], ["lines"], maxes=["last_export_date"], mins=["first_export_date"],
+        tables.add("daily_demand", epoch_id, loaded.groupBy("part_id", "sale_date").agg(
+            F.sum("quantity").cast("decimal(22,2)").alias("quantity"), F.count(F.lit(1)).alias("sale_lines")
         ))
-        _write_agg(tables, "batch_rows", epoch_id, _fold(
-            tables.latest_aggregate("batch_rows", epoch_id),
-            raw.groupBy("batch_id").agg(F.min("export_date").alias("export_date"), F.count(F.lit(1)).alias("rows")),
-            ["batch_id"], ["rows"], mins=["export_date"],
+        tables.add("unmatched_codes", epoch_id, new.where(F.col("status") == "unmatched").groupBy("codigo_peca").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.min("export_date").alias("first_export_date"),
+            F.max("export_date").alias("last_export_date"),
         ))
         ok = F.col("status") == "loaded"
-        _write_agg(tables, "batch_lines", epoch_id, _fold(
-            tables.latest_aggregate("batch_lines", epoch_id),
-            new.groupBy("batch_id").agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.count_if(F.col("status") == "unmatched").alias("unmatched"),
-                F.count_if(F.col("status") == "quarantined").alias("quarantined"),
-                F.count_if(ok).alias("written"),
-                F.count_if(ok & (F.col("sale_date") < F.col("export_date"))).alias("late"),
-            ),
-            ["batch_id"], ["lines", "unmatched", "quarantined", "written", "late"],
+        per_file = new.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("status") == "unmatched").alias("unmatched"),
+            F.count_if(F.col("status") == "quarantined").alias("quarantined"),
+            F.count_if(ok).alias("written"),
+            F.count_if(ok & (F.col("sale_date") < F.col("export_date"))).alias("late"),
+        )
+        rows = raw.groupBy("batch_id").agg(F.min("export_date").alias("export_date"), F.count(F.lit(1)).alias("rows"))
+        counts = ["lines", "unmatched", "quarantined", "written", "late"]
+        tables.add("files", epoch_id, files.join(rows, "batch_id").join(per_file, "batch_id", "left").select(
+            "batch_id", "file_no", "export_date", "rows", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]
         ))
+        tables.add("file_epochs", epoch_id, files.select("batch_id", F.lit(epoch_id).alias("epoch")))
     finally:
         raw.unpersist()
 
@@ -184,10 +220,6 @@ def ingest_until_drained(
     return tables
 
 
-def _write_agg(tables: StreamTables, name: str, epoch_id: int, df: DataFrame) -> None:
-    df.write.mode("overwrite").parquet(f"{tables.aggregate(name)}/epoch={epoch_id}")
-
-
 def start_ingest(
     spark: SparkSession,
     stream_dir: str,
@@ -214,23 +246,21 @@ def start_ingest(
 def streamed_sales(tables: StreamTables) -> DataFrame:
     df = tables.stored_lines("loaded")
     if df is None:
-        return tables.wh.spark.createDataFrame([], "sale_id bigint, part_id bigint, sale_date date, quantity decimal(12,2), unit_price decimal(12,2), line_total decimal(12,2), order_ref string, batch_id bigint, line_no int")
+        return tables.wh.spark.createDataFrame([], SALES)
     return df.select(*SALES_COLUMNS)
 
 
-def streamed_quarantine(tables: StreamTables) -> DataFrame:
+def streamed_quarantine(tables: StreamTables) -> DataFrame | None:
     df = tables.stored_lines("quarantined")
     return df.select(*QUARANTINE_COLUMNS) if df is not None else None
 
 
 def streamed_aggregate(tables: StreamTables, name: str) -> DataFrame | None:
-    return tables.latest_aggregate(name)
+    return tables.aggregate(name)
 
 
 def streamed_batch_stats(tables: StreamTables) -> DataFrame:
-    rows = tables.latest_aggregate("batch_rows")
-    lines = tables.latest_aggregate("batch_lines")
-    return rows.join(lines, "batch_id", "left").select(
+    return tables.aggregate("files").select(
         "batch_id", "export_date", "rows", "lines",
         (F.col("rows") - F.col("lines")).alias("replayed"),
         "unmatched", "quarantined", "written", "late",

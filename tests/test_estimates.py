@@ -12,7 +12,7 @@ from stockwise.operators.demand import daily_demand_dense
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.window import recent_sales
 from stockwise.plans import analysis, publish
-from stockwise.plans.star import latest_export_date, star_from_exports
+from stockwise.plans.star import latest_export_date, star_of
 
 
 def _rank_ok(values_sorted, v, target, slack):
@@ -22,8 +22,8 @@ def _rank_ok(values_sorted, v, target, slack):
 
 
 def test_revenue_quantiles_rank_error(spark, sf_mid):
-    star = star_from_exports(spark, sf_mid)
-    window = recent_sales(star.sales, latest_export_date(star.sale_export))
+    star = star_of(spark, sf_mid)
+    window = recent_sales(star.sales, latest_export_date(star.nights))
     values = sorted(float(r.total_value) for r in part_totals(window).collect())
     p = len(values)
     for r in analysis.approx_revenue_quantiles(spark, sf_mid).collect():
@@ -31,8 +31,8 @@ def test_revenue_quantiles_rank_error(spark, sf_mid):
 
 
 def test_daily_p95_is_a_daily_value_at_the_right_rank(spark, sf_small):
-    star = star_from_exports(spark, sf_small)
-    window = recent_sales(star.sales, latest_export_date(star.sale_export))
+    star = star_of(spark, sf_small)
+    window = recent_sales(star.sales, latest_export_date(star.nights))
     dense = {}
     for r in daily_demand_dense(window).collect():
         dense.setdefault(r.part_id, []).append(float(r.quantity))
@@ -44,7 +44,7 @@ def test_daily_p95_is_a_daily_value_at_the_right_rank(spark, sf_small):
 
 
 def test_distinct_work_orders_within_five_percent(spark, sf_mid):
-    star = star_from_exports(spark, sf_mid)
+    star = star_of(spark, sf_mid)
     exact = {r.part_id: r.n for r in star.sales.groupBy("part_id").agg(F.count_distinct("order_ref").alias("n")).collect()}
     for r in analysis.approx_distinct_work_orders(spark, sf_mid).collect():
         e = exact[r.part_id]
@@ -52,7 +52,7 @@ def test_distinct_work_orders_within_five_percent(spark, sf_mid):
 
 
 def test_heavy_hitter_codes(spark, sf_mid):
-    lines = star_from_exports(spark, sf_mid).lines
+    lines = star_of(spark, sf_mid).lines
     n = lines.count()
     exact = {r.codigo_peca: r["count"] for r in lines.where(F.col("codigo_peca").isNotNull()).groupBy("codigo_peca").count().collect()}
     got = {r.codigo_peca: r.lines for r in analysis.approx_top_codes(spark, sf_mid).collect()}
@@ -61,8 +61,8 @@ def test_heavy_hitter_codes(spark, sf_mid):
 
 
 def test_forecast_beats_the_flat_mean_on_held_out_days(spark, sf_mid):
-    star = star_from_exports(spark, sf_mid)
-    cutoff = latest_export_date(star.sale_export) - dt.timedelta(days=28)
+    star = star_of(spark, sf_mid)
+    cutoff = latest_export_date(star.nights) - dt.timedelta(days=28)
     fc = analysis.demand_forecast(spark, sf_mid)
     assert fc.where(F.col("forecast") < 0).count() == 0
     history = star.sales.where((F.col("sale_date") >= F.lit(cutoff - dt.timedelta(days=365))) & (F.col("sale_date") < F.lit(cutoff)))
@@ -77,7 +77,7 @@ def test_forecast_beats_the_flat_mean_on_held_out_days(spark, sf_mid):
 
 
 def test_backtest_equals_one_policy_per_month_end(spark, sf_small):
-    star = star_from_exports(spark, sf_small)
+    star = star_of(spark, sf_small)
     got = {r.as_of: r for r in publish.monthly_policy_backtest(spark, sf_small).collect()}
     for day in sorted(got)[-3:]:
         known = star.sales.where(F.col("sale_date") <= F.lit(day))

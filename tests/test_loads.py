@@ -96,8 +96,7 @@ def test_incremental_load_is_idempotent_and_resumes(spark, wh):
     everything = builders.sale_export(spark, LINES)
     assert sorted(r.batch_id for r in loads.write_sales_segment(wh, early, parts).manifest.collect()) == [1]
     # A run stopped after writing lines but before its manifest leaves nothing visible.
-    stray = wh.new_segment(loads.SALES_TABLE)
-    everything.limit(1).write.parquet(f"{stray}/lines")
+    everything.limit(1).write.parquet(wh.segment_path(loads.SALES_TABLE, "lines", wh.new_segment()))
     assert sorted(r.batch_id for r in loads.write_sales_segment(wh, everything, parts).manifest.collect()) == [2, 3]
     assert loads.write_sales_segment(wh, everything, parts).manifest.count() == 0
     stored = loads.stored_sales(wh).select("batch_id", "line_no")
@@ -135,3 +134,39 @@ def test_empty_window_keeps_previous_policy(spark, tmp_path):
     again = publish_policy(wh, sales.where(F.lit(False)), parts).collect()
     assert [r.part_id for r in again] == [r.part_id for r in first] == [1]
     assert len(wh.versions("inventory_policy")) == 1
+
+
+def test_any_batch_and_line_number_gets_its_own_sale_id(spark, wh):
+    loads.load_parts_frame(wh, builders.part_export(spark, PARTS))
+    numbers = [(202401010230, 1), (202401010230, -5), (-7, 2**31 - 1), (3, -(2**31)), (4, 0)]
+    rows = [(b, "2026-06-01", n, "P1", "2026-06-01", "2", "10.00", None) for b, n in numbers]
+    for part in (rows[:3], rows):
+        loads.write_sales_segment(wh, builders.sale_export(spark, part), loads.stored_parts(wh))
+    stored = loads.stored_sales(wh).collect()
+    assert sorted((r.batch_id, r.line_no) for r in stored) == sorted(numbers)
+    assert len({r.sale_id for r in stored}) == len(numbers)
+
+
+def test_numbers_followed_by_a_line_break_are_malformed(spark, wh):
+    loads.load_parts_frame(wh, builders.part_export(spark, [(1, "P1", "x", None, None, "12.5\n", "7\n", None)]))
+    part = loads.stored_parts(wh).first()
+    assert part.unit_cost is None and part.lead_time_days is None
+    rows = [(1, "2026-06-01", 1, "P1", "2026-06-01\n", "2", "1.00", None), (1, "2026-06-01", 2, "P1", "2026-06-01", "2\n", "1.00", None)]
+    loads.write_sales_segment(wh, builders.sale_export(spark, rows), loads.stored_parts(wh))
+    assert sorted(r.reason for r in loads.stored_quarantine(wh).collect()) == ["bad_date", "bad_quantity"]
+
+
+def test_strict_load_writes_nothing_when_it_refuses(spark, wh):
+    loads.load_parts_frame(wh, builders.part_export(spark, PARTS))
+    with pytest.raises(loads.LoadError):
+        loads.write_sales_segment(wh, builders.sale_export(spark, LINES), loads.stored_parts(wh), strict=True)
+    assert not wh.exists(f"{wh.root}/{loads.SALES_TABLE}")
+
+
+def test_second_parts_file_counts_only_new_rows(spark, tmp_path):
+    target = str(tmp_path / "wh")
+    for name, parts in (("one", PARTS), ("two", [(2, "Q7", "Nova peça", None, None, "1.00", "3", "S")])):
+        builders.part_export(spark, parts).write.parquet(str(tmp_path / name / "part_export.parquet"))
+        builders.sale_export(spark, LINES).write.parquet(str(tmp_path / name / "sale_export.parquet"))
+        report = {r.table_name: r for r in loads.load_star_schema(spark, str(tmp_path / name), target).collect()}
+    assert (report["parts"].rows_read, report["parts"].rows_written, report["parts"].rows_dropped) == (1, 1, 0)

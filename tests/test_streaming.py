@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stockwise.operators import quality
-from stockwise.operators.ingest import resolve_lines
+from stockwise.operators.ingest import counted_lines, resolve_lines
 from stockwise.plans import loads
 from stockwise.plans.star import star_from_frames
 from stockwise.plans.storage import Warehouse
@@ -66,5 +66,5 @@ def test_stream_matches_batch_and_resumes(spark, tmp_path):
     assert unmatched == {r.codigo_peca: r.lines for r in batch_unmatched.collect()}
 
     stats = {r.batch_id: tuple(r)[1:] for r in streamed_batch_stats(tables).collect()}
-    batch_stats = quality.batch_load_stats(everything, resolve_lines(star.lines, star.parts, how="left"))
+    batch_stats = quality.batch_load_stats(resolve_lines(counted_lines(everything), star.parts, how="left"))
     assert stats == {r.batch_id: tuple(r)[1:] for r in batch_stats.collect()}
