@@ -52,7 +52,7 @@ def fit(samples: dict[str, list[str]]) -> Models:
         two = np.bincount((rows[pairs[language]] - 256) << 8 | d[2:], minlength=len(seen) << 8).reshape(-1, 256)
         two = _probabilities(two.astype(float), one[seen & 255])
         bits[:, :, i] = -np.log2(np.concatenate([one, two]))
-    return Models(list(data), rows, bits.reshape(-1, len(data)))
+    return Models(list(data), rows, bits.reshape(len(bits) * 256, len(data)))
 
 
 def code_lengths(models: Models, texts: list[bytes]) -> np.ndarray:

@@ -66,7 +66,7 @@ def _runs(texts: list[bytes], threshold: int):
     flat = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths)
-    half = threshold // 2
+    half = (threshold + 1) // 2
     for start in range(0, len(flat) - threshold + 1, STEP):
         data = flat[start : start + STEP + threshold - 1]
         halves = _names(data, half)

@@ -145,22 +145,28 @@ def write_archives(
 
 
 def _stream(lines: Iterable[bytes]) -> Iterator[tuple[dict, bytes]]:
-    """(headers, block) of each record of an archive that comes cut at every closing mark."""
+    """(headers, block) of each record of an archive that comes cut at every closing mark.
+
+    A block may hold the mark, or end in the first bytes of one, so its length decides where
+    it ends; what was read beyond it is the next record's head.
+    """
     lines = iter(lines)
-    for head in lines:
+    head = next(lines, None)
+    while head is not None:
         if not head.startswith(b"WARC/"):
             raise ValueError(f"a WARC record should start here: {head[:40]!r}")
         headers = dict(x.decode().split(": ", 1) for x in head.split(b"\r\n")[1:])
         need = int(headers["Content-Length"])
-        block, size = [], 0
-        while size < need or not block:
-            line = next(lines, b"")
-            block += [MARK, line] if block else [line]
-            size += len(line) + len(MARK) * (len(block) > 1)
-        whole = b"".join(block)
+        parts, size = [], 0
+        while size < need + len(MARK) and (line := next(lines, None)) is not None:
+            parts += [line, MARK]
+            size += len(line) + len(MARK)
+        whole = b"".join(parts)
+        if len(whole) < need:
+            raise ValueError("a WARC archive ends within a record")
         yield headers, whole[:need]
-        if len(whole) > need:
-            raise ValueError("a WARC record is longer than its Content-Length")
+        beyond = whole[need + len(MARK) :].removesuffix(MARK)
+        head = beyond or next(lines, None)
 
 
 def _chunks(records: Iterable[tuple[dict, bytes]]) -> Iterator[tuple]:
