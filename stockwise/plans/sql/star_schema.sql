@@ -57,4 +57,35 @@ sales AS (
 ),
 window_sales AS (
     SELECT s.* FROM sales s, params WHERE s.sale_date >= params.cutoff
+),
+-- The policy known on the analysis date: from window sales dated up to it.
+known_sales AS (SELECT s.* FROM window_sales s, params WHERE s.sale_date <= params.as_of),
+known_days AS (
+    SELECT CAST(d AS DATE) AS calendar_date
+    FROM (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM known_sales), generate_series(lo, hi, INTERVAL 1 DAY) g(d)
+),
+known_daily AS (SELECT part_id, sale_date, sum(quantity) AS q FROM known_sales GROUP BY ALL),
+known_totals AS (SELECT part_id, sum(line_total) AS total_value FROM known_sales GROUP BY part_id),
+known_dense AS (
+    SELECT t.part_id, d.calendar_date, CAST(coalesce(q, 0) AS DOUBLE) AS q, q IS NOT NULL AS sold
+    FROM known_totals t CROSS JOIN known_days d
+    LEFT JOIN known_daily k ON k.part_id = t.part_id AND k.sale_date = d.calendar_date
+),
+known_stats AS (
+    SELECT part_id, avg(q) AS mean, coalesce(stddev_samp(q), 0) AS dev FROM known_dense GROUP BY part_id
+),
+known_policy AS (
+    SELECT
+        part_id, mean,
+        CASE WHEN running * 100 <= t * 80 THEN 'A' WHEN running * 100 <= t * 95 THEN 'B' ELSE 'C' END AS abc_class,
+        CASE WHEN coalesce(lead_time_days, 7) >= 0 THEN TRY_CAST(CAST(
+            mean * coalesce(lead_time_days, 7) + 1.65 * dev * sqrt(greatest(coalesce(lead_time_days, 7), 0))
+            AS VARCHAR) AS DECIMAL(12, 2)) END AS reorder_point
+    FROM known_stats
+    JOIN (
+        SELECT part_id, sum(total_value) OVER () AS t,
+               sum(total_value) OVER (ORDER BY total_value DESC, part_id ROWS UNBOUNDED PRECEDING) AS running
+        FROM known_totals
+    ) USING (part_id)
+    LEFT JOIN parts USING (part_id)
 )
