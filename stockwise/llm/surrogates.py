@@ -31,7 +31,7 @@ TITLES = {
 }
 GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
 #: Texts without a digit, an at sign or a title hold none of these entities.
-HINT = r"[0-9@]|\b(" + "|".join(GENDERS) + r")\b"
+HINT = r"[0-9@]|" + "|".join(GENDERS)
 ENTITY = regex.compile(
     r"(?P<email>[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,})"
     r"|(?P<secret>(?i:\b(?:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d|pwd))\b\s*[:=]\s*[\"']?)(?P<value>[^\s\"']{8,})"
