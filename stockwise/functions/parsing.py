@@ -7,6 +7,8 @@ missing value from an unreadable one by checking the raw field too.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # An optional minus sign and digits.
 PLAIN_INTEGER = r"\A-?[0-9]+\z"
-# Four-digit year, two-digit month and day, dash separated.
-ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_FORMAT = "yyyy-MM-dd"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,10 +40,19 @@ def plain_integer(c: Column | str) -> Column:
     return F.when(c.rlike(PLAIN_INTEGER), c.try_cast("int"))
 
 
+def date_text(c: Column | str, date_format: str = ISO_FORMAT) -> Column:
+    """Read a valid date in a layout like ``dd/MM/yyyy``, with a digit for every letter.
+
+    NULL for other layouts and impossible dates.
+    """
+    c = _col(c)
+    digits = re.sub(r"[A-Za-z]+", lambda m: f"[0-9]{{{len(m[0])}}}", re.escape(date_format))
+    return F.when(c.rlike(rf"\A{digits}\z"), F.try_to_date(c, date_format))
+
+
 def iso_date(c: Column | str) -> Column:
     """Read a valid ``yyyy-MM-dd`` date; NULL for other layouts and impossible dates."""
-    c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return date_text(c)
 
 
 def fold_code(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.functions.parsing import iso_date, plain_decimal, plain_integer
+from stockwise.functions.parsing import ISO_FORMAT, date_text, plain_decimal, plain_integer
 from stockwise.schemas import PARTS_COLUMNS, QUARANTINE_COLUMNS, SALES_COLUMNS
 
 PART_EXPORT_FIELDS = ["descricao", "categoria", "fornecedor", "custo", "prazo_entrega", "ativo"]
@@ -95,7 +95,9 @@ def with_sale_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     return numbered.withColumn("sale_id", F.col("file_no") * F.lit(2**32) + low).drop("file_no")
 
 
-def resolve_lines(lines: DataFrame, parts: DataFrame, how: str = "inner") -> DataFrame:
+def resolve_lines(
+    lines: DataFrame, parts: DataFrame, how: str = "inner", date_format: str = ISO_FORMAT
+) -> DataFrame:
     """Matched lines with their part and their fields parsed, plus the first failing reason.
 
     The code must equal a part code exactly; unmatched and NULL codes drop out of the inner
@@ -107,7 +109,7 @@ def resolve_lines(lines: DataFrame, parts: DataFrame, how: str = "inner") -> Dat
     matched = lines.join(keys, lines["codigo_peca"] == keys["part_code"], how)
     parsed = matched.select(
         "*",
-        iso_date("data").alias("sale_date"),
+        date_text("data", date_format).alias("sale_date"),
         plain_decimal("quantidade").alias("quantity"),
         plain_decimal("valor_unit").alias("unit_price"),
     )

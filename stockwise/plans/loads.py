@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from stockwise.functions.parsing import ISO_FORMAT
 from stockwise.operators.ingest import (
     conform_parts,
     distinct_lines,
@@ -73,32 +74,30 @@ def load_parts_frame(wh: Warehouse, part_export: DataFrame) -> DataFrame:
     Fails, writing nothing, when a kept line has no description or its code is already
     stored. New ids continue after the stored ones and never change once written.
     """
-    stored = wh.read(PARTS_TABLE, PARTS) if wh.has_table(PARTS_TABLE) else None
-    shift = 0
-    if stored is not None:
-        hi = stored.agg(F.max("part_id")).first()[0]
-        lo = part_export.agg(F.min("line_no")).first()[0]
-        if hi is not None and lo is not None and lo <= hi:
-            shift = hi - lo + 1
-    new = conform_parts(part_export, shift)
-    if stored is not None:
-        known = stored.select("part_code").withColumn("_stored", F.lit(True))
-        checked = new.join(known, "part_code", "left")
-    else:
-        checked = new.withColumn("_stored", F.lit(False))
-    missing, repeated = checked.agg(
-        F.count_if(F.col("description").isNull()), F.count_if(F.col("_stored"))
-    ).first()
-    if missing or repeated:
-        raise LoadError(
-            f"parts load refused: {missing} part(s) without description, "
-            f"{repeated} code(s) already stored"
-        )
-    table = new if stored is None else stored.select(*PARTS_COLUMNS).unionByName(new)
-    wh.publish(PARTS_TABLE, table.select(*PARTS_COLUMNS))
+    stored = stored_parts(wh)
+    new = conform_parts(part_export, id_shift(stored, part_export))
+    repeated = new.join(stored.select("part_code"), "part_code", "left_semi").count()
+    if repeated:
+        raise LoadError(f"parts load refused: {repeated} code(s) already stored")
+    refuse_nameless(new)
+    wh.publish(PARTS_TABLE, stored.unionByName(new))
     return wh.read(PARTS_TABLE)
 
 
+def id_shift(stored: DataFrame, part_export: DataFrame) -> int:
+    """What to add to the line numbers of a parts file so that its ids follow the stored ones."""
+    last = stored.agg(F.max("part_id")).first()[0]
+    first = part_export.agg(F.min("line_no")).first()[0]
+    return last - first + 1 if last is not None and first is not None and first <= last else 0
+
+
+def refuse_nameless(parts: DataFrame) -> None:
+    """Fail when a part has no description."""
+    missing = parts.where(F.col("description").isNull()).count()
+    if missing:
+        raise LoadError(f"parts load refused: {missing} part(s) without description")
+
+
 def stored_parts(wh: Warehouse) -> DataFrame:
     return wh.read(PARTS_TABLE, PARTS).select(*PARTS_COLUMNS)
 
@@ -147,30 +146,44 @@ def _segment_lines(resolved: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class SegmentResult:
     manifest: DataFrame
+    lines_path: str
     written: int
     quarantined: int
 
 
-def write_sales_segment(wh: Warehouse, sale_export: DataFrame, parts: DataFrame, strict: bool = False) -> SegmentResult:
+def write_sales_segment(
+    wh: Warehouse, sale_export: DataFrame, parts: DataFrame, strict: bool = False, date_format: str = ISO_FORMAT
+) -> SegmentResult:
     """Load the nightly files of ``sale_export`` not yet in a committed segment.
 
-    Lines are written in one job, in folders by status and month of sale, so later window
-    filters read only their months. The manifest (one row per nightly file, with its
-    number and its lines written and quarantined) is written last and commits the segment.
     With ``strict`` the lines are read once more beforehand, and a single malformed matched
     line refuses the whole load before anything is written.
     """
-    spark = sale_export.sparkSession
     loaded = loaded_batches(wh)
     # One row per nightly file ever loaded: bounded by the number of nights, not by lines.
     pending = sale_export.join(F.broadcast(loaded.select("batch_id")), "batch_id", "left_anti")
     files = number_files(pending, after=loaded.agg(F.max("file_no")).first()[0] or 0).checkpoint()
     if strict:
-        malformed = resolve_lines(distinct_lines(pending), parts).where(F.col("reason").isNotNull()).count()
+        resolved = resolve_lines(distinct_lines(pending), parts, date_format=date_format)
+        malformed = resolved.where(F.col("reason").isNotNull()).count()
         if malformed:
             raise LoadError(f"sales load refused: {malformed} malformed matched line(s); nothing written")
+    return write_lines(wh, pending, files, parts, date_format)
+
+
+def write_lines(
+    wh: Warehouse, pending: DataFrame, files: DataFrame, parts: DataFrame, date_format: str = ISO_FORMAT
+) -> SegmentResult:
+    """Write the sale lines of ``pending`` that match ``parts`` as one segment.
+
+    Lines are written in one job, in folders by status and month of sale, so later window
+    filters read only their months. The manifest (one row per nightly file, with its number
+    from ``files`` and its lines written and quarantined) is written last and commits the
+    segment.
+    """
+    spark = pending.sparkSession
     obs = Observation("sales_segment")
-    resolved = resolve_lines(with_sale_ids(distinct_lines(pending), files), parts)
+    resolved = resolve_lines(with_sale_ids(distinct_lines(pending), files), parts, date_format=date_format)
     lines = _segment_lines(resolved).observe(
         obs,
         F.count_if(F.col("status") == LOADED).alias("written"),
@@ -204,7 +217,7 @@ def write_sales_segment(wh: Warehouse, sale_export: DataFrame, parts: DataFrame,
     )
     manifest.write.parquet(manifest_path)
     result = spark.read.schema(MANIFEST).parquet(manifest_path).drop("file_no")
-    return SegmentResult(result, written, quarantined)
+    return SegmentResult(result, lines_path, written, quarantined)
 
 
 # -- jobs over a source folder -------------------------------------------------------------
