@@ -78,3 +78,11 @@ def supplier_lead_time_reliability(spark: SparkSession, source: str) -> DataFram
     parts = conform_parts(read_table(spark, source, "part_export"))
     notices = read_table(spark, source, "lead_time_updates")
     return stock.supplier_reliability(read_table(spark, source, "purchase_receipts"), notices, parts)
+
+
+def known_reorder_points(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """(part_code, reorder_point) of a day's policy, fixed in a checkpoint for long-running readers."""
+    star = star_of(spark, source)
+    policy = round_policy(_known_policy(star, resolve_as_of(star.nights, as_of)))
+    points = policy.where(F.col("reorder_point").isNotNull()).join(star.parts, "part_id")
+    return points.select("part_code", "reorder_point").checkpoint()

@@ -74,6 +74,7 @@ AGGREGATES = {
         },
     ),
     "file_epochs": (["batch_id", "epoch"], {}),
+    "last_counts": (["part_code"], {"last": "max"}),
 }
 
 
@@ -103,6 +104,12 @@ class StreamTables:
         reader = self.wh.spark.read.schema(LINES).option("basePath", self.folder("lines"))
         return reader.parquet(*folders) if folders else None
 
+    def written(self, name: str, schema: StructType) -> DataFrame:
+        """The rows that all epochs wrote to a table that only grows."""
+        paths = [p for _, p in self._committed(self.folder(name), "epoch", None)]
+        spark = self.wh.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
     def aggregate(self, name: str, before: int | None = None) -> DataFrame | None:
         """A running aggregate over all epochs, or over those before one; None without any."""
         base = self.folder(name)
