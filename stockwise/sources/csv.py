@@ -22,14 +22,18 @@ CSV_OPTIONS = {
 }
 
 
-def read_headered_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_headered_csv(
+    spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a headered CSV with every field as a string; empty fields read as NULL.
 
-    With ``columns``, select those header names in that order (missing ones fail).
+    With ``columns``, select those header names in that order (missing ones fail). A file
+    whose quoted fields may hold line breaks is read by one task; ``line_breaks=False`` lets
+    Spark split large files that have none.
     """
     df = (
         spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -88,3 +88,11 @@ def test_backtest_equals_one_policy_per_month_end(spark, sf_small):
         assert r.total_value == sum(p.total_value for p in policy)
         assert r.reorder_point_sum == sum(p.reorder_point for p in policy if p.reorder_point is not None)
     assert len(got) == 18 and all(math.isfinite(float(r.total_value)) for r in got.values())
+
+
+def test_small_counts_of_work_orders_are_exact(spark):
+    from stockwise.operators.approx import distinct_work_orders
+
+    rows = [(part, f"OS-{part}-{i % (part % 40 + 1)}") for part in range(800) for i in range(45)] + [(900, None)]
+    got = {r.part_id: r.work_orders for r in distinct_work_orders(spark.createDataFrame(rows, "part_id bigint, order_ref string")).collect()}
+    assert got == {part: part % 40 + 1 for part in range(800)} | {900: 0}
