@@ -31,13 +31,18 @@ TITLES = {
 }
 GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
 #: Texts without a digit, an at sign or a title hold none of these entities.
-HINT = r"[0-9@]|" + "|".join(GENDERS)
+HINT = r"[0-9@]|AKIA|ASIA|" + "|".join(GENDERS)
+#: Access keys that show by their own form: cloud key ids, repository and API tokens, signed web tokens.
+ACCESS_KEY = (
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,}|eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}"
+)
 ENTITY = regex.compile(
     r"(?P<email>[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,})"
     r"|(?P<secret>(?i:\b(?:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d|pwd))\b\s*[:=]\s*[\"']?)(?P<value>[^\s\"']{8,})"
+    r"|(?<![\w-])(?P<key>" + ACCESS_KEY + r")(?![\w-])"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
-    r"|(?<![\w.+-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?<![\w.])(?P<phone>\+\d[\d ().-]{6,18}\d|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)"
+    r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5})(?![\w-])"
+    r"|(?<![\w.])(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d[\d ().-]{6,18}\d|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w|\.\d)"
     r"|(?<![\w-])(?P<id>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|\b(?P<title>" + "|".join(GENDERS) + r")\b\.? (?P<name>\p{Lu}[\p{L}'’-]*(?: \p{Lu}[\p{L}'’-]*)?)"
 )
@@ -70,8 +75,8 @@ def find(text: str) -> Iterator[tuple[int, int, str, str]]:
             for i, word in enumerate(words):
                 yield start, start + len(word), "surname" if i == len(words) - 1 else f"given-{gender}", word.lower()
                 start += len(word) + 1
-        elif kind == "value":
-            yield *m.span("value"), "secret", m["value"]
+        elif kind in ("value", "key"):
+            yield *m.span(kind), "secret", m[kind]
         elif kind in ("card", "phone", "id"):
             yield *m.span(), kind, _digits(m[0])
         else:
@@ -86,7 +91,7 @@ def _choices(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
         yield from (int.from_bytes(digest[i : i + 4]) for i in range(0, 32, 4))
 
 
-def _checks_out(number: str) -> bool:
+def _has_valid_check_digit(number: str) -> bool:
     """The check digit that card numbers carry."""
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(number))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -123,8 +128,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     keep = 1 if kind == "phone" else 0  # the country code's first digit
     number = value[:keep] + _same_form(value[keep:], numbers)
     if kind == "card":
-        number = next(n for d in range(10) if _checks_out(n := number[:-1] + str(d)))
-        if not _checks_out(value):
+        number = next(n for d in range(10) if _has_valid_check_digit(n := number[:-1] + str(d)))
+        if not _has_valid_check_digit(value):
             number = number[:-1] + str((int(number[-1]) + 1 + next(numbers) % 9) % 10)
     return number
 
