@@ -30,15 +30,18 @@ TITLES = {
     "n": ("Dr", "Prof"),
 }
 GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-#: Texts without a digit, an at sign or a title hold none of these entities.
-HINT = r"[0-9@]|AKIA|ASIA|" + "|".join(GENDERS)
+#: Words before credentials, in any case, also Turkish capitals.
+SECRET_WORDS = r"ap[iİ][_-]?key|access[_-]?key|secret|token|passw(?:or)?d|pwd"
 #: Access keys that show by their own form: cloud key ids, repository and API tokens, signed web tokens.
 ACCESS_KEY = (
     r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,}|eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}"
 )
+#: Every entity holds one of these: a digit of any script, an at sign, a word before credentials, the
+#: start of an access key, or a title. Texts without any are not searched.
+HINT = r"\p{Nd}|@|(?i:" + SECRET_WORDS + ")|AKIA|ASIA|gh[opsru]_|sk-|eyJ|" + "|".join(GENDERS)
 ENTITY = regex.compile(
     r"(?P<email>[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,})"
-    r"|(?P<secret>(?i:\b(?:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d|pwd))\b\s*[:=]\s*[\"']?)(?P<value>[^\s\"']{8,})"
+    r"|(?P<secret>(?i:\b(?:" + SECRET_WORDS + r"))\b\s*[:=]\s*[\"']?)(?P<value>[^\s\"']{8,})"
     r"|(?<![\w-])(?P<key>" + ACCESS_KEY + r")(?![\w-])"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5})(?![\w-])"
@@ -62,7 +65,8 @@ ENDINGS = {
 
 
 def _digits(text: str) -> str:
-    return "".join(c for c in text if c.isdigit())
+    """The digits of a number in any script, as ASCII digits."""
+    return "".join(str(int(c)) for c in text if c.isdecimal())
 
 
 def find(text: str) -> Iterator[tuple[int, int, str, str]]:
@@ -137,8 +141,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def in_form_of(mention: str, kind: str, replacement: str) -> str:
     """The replacement written as the mention is: its separators, its capitals."""
     if kind in ("card", "phone", "id"):
-        digits = iter(replacement)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        digits = map(int, replacement)
+        # The ten digits of each script follow one another.
+        return "".join(chr(ord(c) - int(c) + next(digits)) if c.isdecimal() else c for c in mention)
     if kind in ("secret", "ip"):
         return replacement
     if len(mention) > 1 and mention.isupper():
