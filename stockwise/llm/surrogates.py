@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Titles before names, by the gender they tell.
@@ -49,6 +49,19 @@ ENTITY = regex.compile(
     r"|(?<![\w-])(?P<id>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|\b(?P<title>" + "|".join(GENDERS) + r")\b\.? (?P<name>\p{Lu}[\p{L}'’-]*(?: \p{Lu}[\p{L}'’-]*)?)"
 )
+#: A capitalised word without its possessive ending, and the parts of a compound.
+NAME_WORD = regex.compile(r"(?<!\p{L})(?P<word>\p{Lu}\p{L}*+(?:(?!['’][sS]\b)['’-]\p{L}+)*+)(?:['’][sS]\b)?")
+PART = regex.compile(r"\p{L}+")
+#: Words that may open a sentence after "Smith Sr."; where the text also has them in small letters,
+#: only those directly after a title are taken for names.
+OPENERS = frozenset(
+    "a after all an and as at but by for from he her his how i if in it its my no not of on or our she so that the their "
+    "then there these they this to we what when who with you your "
+    "aber als am auf aus bei da das der die ein eine er es für ich ihr im ist mit nach sie sein und von was wenn wer wie wir zu "
+    "au avec ce ces dans de des elle en et il ils je la le les mais nous on ou par pour qui sa ses si son sur un une vous "
+    "al con cuando del el ella ellos entre era este esta lo los las más muy nos para pero por que se sin su sus una uno y yo "
+    "а без был в вы где да для до его если ее её и из к как когда мы на но о он она они от по с так то ты у что это я".split()
+)
 #: Syllables and endings that names are made of, by script.
 SYLLABLES = {
     "latin": ("ba be bo da de do fa fe ga ka ke la le li lo ma me mi mo na ne ni no ra re ri ro sa se ta te ti to va ve vi".split()),
@@ -69,22 +82,45 @@ def _digits(text: str) -> str:
     return "".join(str(int(c)) for c in text if c.isdecimal())
 
 
+def _name(word: str) -> str:
+    return word.lower().replace("’", "'")
+
+
 def find(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, common spelling) of each entity; a name's words are entities each."""
+    """(start, end, kind, common spelling) of each entity; a name's words are entities each.
+
+    A name found after a title is also found wherever else the text has it with a capital. The
+    kind of a given name ends in the gender that its title tells, that of other names in n.
+    """
+    names, rest, end = set(), [], 0
     for m in ENTITY.finditer(text):
+        rest.append((end, m.start()))
+        end = m.end()
         kind = m.lastgroup
         if kind == "name":
-            gender, start = GENDERS[m["title"]], m.start("name")
-            words = m["name"].split(" ")
-            for i, word in enumerate(words):
-                yield start, start + len(word), "surname" if i == len(words) - 1 else f"given-{gender}", word.lower()
-                start += len(word) + 1
+            words = list(NAME_WORD.finditer(text, *m.span("name")))
+            for word in words:
+                value = _name(word["word"])
+                names.add(value)
+                yield *word.span("word"), f"name-{'n' if word is words[-1] else GENDERS[m['title']]}", value
         elif kind in ("value", "key"):
             yield *m.span(kind), "secret", m[kind]
         elif kind in ("card", "phone", "id"):
             yield *m.span(), kind, _digits(m[0])
         else:
             yield *m.span(), kind, m[0].lower()
+    if names & OPENERS:
+        names -= OPENERS.intersection(PART.findall(text))
+    if not names:
+        return
+    for start, stop in [*rest, (end, len(text))]:
+        for m in NAME_WORD.finditer(text, start, stop):
+            whole = _name(m["word"]) in names
+            for word in [m] if whole else PART.finditer(text, *m.span("word")):
+                at = word.span("word" if whole else 0)
+                value = _name(text[slice(*at)])
+                if value in names and text[at[0]].isupper():
+                    yield *at, "name-n", value
 
 
 def _choices(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
@@ -124,9 +160,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "secret":
         plain = set(value.lower()) <= set(string.hexdigits)
         return _same_form(value, numbers, "abcdef" if plain else string.ascii_lowercase)
-    if kind.startswith("given") or kind == "surname":
+    if kind.startswith("name"):
         script = "cyrillic" if any("\u0400" <= c <= "\u04ff" for c in value) else "latin"
-        pool, ends = SYLLABLES[script], ENDINGS[script, kind[-1] if kind != "surname" else "n"]
+        pool, ends = SYLLABLES[script], ENDINGS[script, kind[-1]]
         count = max(1, min(4, len(value) // 3)) + attempt
         return "".join(pool[next(numbers) % len(pool)] for _ in range(count)) + ends[next(numbers) % len(ends)]
     keep = 1 if kind == "phone" else 0  # the country code's first digit
@@ -151,33 +187,45 @@ def in_form_of(mention: str, kind: str, replacement: str) -> str:
     return replacement[0].upper() + replacement[1:] if mention[0].isupper() else replacement
 
 
+def _sort() -> Column:
+    return F.substring_index("kind", "-", 1)
+
+
+def with_one_gender(found: DataFrame) -> DataFrame:
+    """Distinct (kind, value); a name has the gender that titles tell anywhere, or n if they differ."""
+    told = F.when(F.col("kind") != "name-n", F.col("kind"))
+    kind = F.coalesce(F.when(F.min(told) == F.max(told), F.min(told)), F.lit("name-n"))
+    return found.groupBy("sort", "value").agg(kind.alias("kind")).select("kind", "value")
+
+
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """(kind, value, surrogate) for distinct (kind, value), all surrogates of a kind distinct
+    """(sort, value, surrogate) for distinct (kind, value), all surrogates of a sort distinct
     and none a value that occurs. Of entities that would share one, the first in order keeps
-    it; the others draw again."""
+    it; the others draw again. Names are one sort, whatever gender their kind tells."""
 
     @F.pandas_udf("string")
     def draw(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([surrogate(key, *x) for x in zip(kind, value, attempt)], dtype=object)
 
-    drawn = entities.select("kind", "value", F.lit(0).alias("attempt"))
+    entities = entities.withColumn("sort", _sort())
+    drawn = entities.select("sort", "kind", "value", F.lit(0).alias("attempt"))
     while True:
         drawn = drawn.withColumn("surrogate", draw("kind", "value", "attempt")).checkpoint()
-        first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"))
-        real = entities.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("occurs"))
-        checked = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
+        first = drawn.groupBy("sort", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"))
+        real = entities.select("sort", F.col("value").alias("surrogate"), F.lit(True).alias("occurs"))
+        checked = drawn.join(first, ["sort", "surrogate"]).join(real, ["sort", "surrogate"], "left")
         clash = F.col("occurs").isNotNull() | (F.struct("attempt", "value") != F.col("first"))
         checked = checked.withColumn("clash", clash)
         if checked.filter("clash").isEmpty():
-            return drawn.select("kind", "value", "surrogate")
-        drawn = checked.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+            return drawn.select("sort", "value", "surrogate")
+        drawn = checked.select("sort", "kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col``, ``text_col`` with surrogates, n_entities.
 
     Finds e-mail addresses, phone, card and identity numbers, IPv4 addresses, credentials, and
-    names after a title. Other text stays as it is; a NULL text stays NULL with 0 entities.
+    names after a title with their other mentions in the text. Other text stays as it is; a NULL text stays NULL with 0 entities.
     The same key gives the same surrogates for the same corpus. Repeated rows and NULL ids are
     kept; other columns are ignored; an empty table gives no rows.
     """
@@ -203,9 +251,9 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     kind = docs.schema[id_col].dataType.simpleString()
     found = texts.filter("body IS NOT NULL").mapInArrow(
         detect, f"mark bigint, owner {kind}, start int, end int, kind string, value string"
-    ).checkpoint()
-    named = assign_surrogates(found.select("kind", "value").distinct(), secret)
-    spans = found.join(named, ["kind", "value"]).groupBy("mark", "owner").agg(
+    ).withColumn("sort", _sort()).checkpoint()
+    named = assign_surrogates(with_one_gender(found), secret)
+    spans = found.join(named, ["sort", "value"]).groupBy("mark", "owner").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("spans")
     )
 
