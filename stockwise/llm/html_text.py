@@ -60,32 +60,65 @@ class Block:
     parent: int
 
 
-def _container_score(tag: str, attributes: str, outer: float) -> float:
-    """The score that an element gives to the blocks in it."""
-    names = set(WORDS.findall(" ".join(NAMES.findall(attributes)).lower())) if attributes else set()
-    in_article = outer >= IN_ARTICLE
-    if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or (tag == "header" and not in_article):
-        return min(outer, 0.0) + IN_BOILERPLATE
-    if outer == 0 and (tag in ("article", "main") or names & ARTICLE_NAMES):
-        return IN_ARTICLE
-    return outer
+@dataclass
+class Container:
+    tag: str
+    names: set[str]
+    parent: int
+    size: int = 0
+
+    def is_boilerplate(self) -> bool:
+        return self.tag in BOILERPLATE_TAGS or bool(self.names & BOILERPLATE_NAMES)
+
+    def is_article(self) -> bool:
+        return self.tag in ("article", "main") or bool(self.names & ARTICLE_NAMES)
+
+
+def _container_scores(containers: list[Container]) -> list[float]:
+    """The scores that elements give to the blocks in them; the first element is the page.
+
+    What holds most of the page's text is no part beside the article, whatever it is called: a
+    form, or an element around the longest article, gives no score then.
+    """
+    for x in reversed(containers[1:]):
+        containers[x.parent].size += x.size
+    articles = [i for i, x in enumerate(containers) if x.is_article() and not x.is_boilerplate()]
+    around, i = set(), max(articles, key=lambda i: containers[i].size, default=0)
+    while i:
+        i = containers[i].parent
+        around.add(i)
+    scores = [0.0]
+    for i, x in enumerate(containers[1:], 1):
+        outer = scores[x.parent]
+        may_wrap = x.tag == "form" or (x.tag not in BOILERPLATE_TAGS and i in around)
+        if x.names & BOILERPLATE_NAMES:
+            may_wrap = may_wrap and i in around
+        wraps_page = may_wrap and 2 * x.size > containers[0].size
+        if x.is_boilerplate() and not wraps_page or (x.tag == "header" and outer < IN_ARTICLE):
+            outer = min(outer, 0.0) + IN_BOILERPLATE
+        elif outer == 0 and x.is_article() and not x.is_boilerplate():
+            outer = IN_ARTICLE
+        scores.append(outer)
+    return scores
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page with their scores, in page order."""
     found: list[Block] = []
-    stack = [("", 0.0, 0)]
+    containers = [Container("", set(), 0)]
+    stack = [("", 0)]
     parts: list[str] = []
-    linked = links = end = count = 0
+    linked = links = end = 0
 
     def close():
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
             words = text.count(" ") + 1
-            score = stack[-1][1] + ALL_LINKS * min(1.0, linked / len(text))
+            score = ALL_LINKS * min(1.0, linked / len(text))
             score += LONG if words >= 15 else TINY if words < 4 else 0.0
-            found.append(Block(text, score + SENTENCE * (text[-1] in ".!?…。"), stack[-1][2]))
+            found.append(Block(text, score + SENTENCE * (text[-1] in ".!?…。"), stack[-1][1]))
+            containers[stack[-1][1]].size += len(text)
         parts.clear()
         linked = 0
 
@@ -111,13 +144,19 @@ def blocks(page: str) -> list[Block]:
         if tag not in CONTAINERS:
             continue
         if not match[2]:
-            count += 1
-            stack.append((tag, _container_score(tag, match[4], stack[-1][1]), count))
+            # The classes of a body tell of the whole page.
+            named = match[4] and tag != "body"
+            names = set(WORDS.findall(" ".join(NAMES.findall(match[4])).lower())) if named else set()
+            stack.append((tag, len(containers)))
+            containers.append(Container(tag, names, stack[-2][1]))
         elif any(x[0] == tag for x in stack):
             while stack.pop()[0] != tag:
                 pass
     add(page[end:])
     close()
+    scores = _container_scores(containers)
+    for block in found:
+        block.score += scores[block.parent]
     return found
 
 

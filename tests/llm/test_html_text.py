@@ -15,6 +15,32 @@ def test_article_without_boilerplate():
     assert main_text(PAGE) == "A title\nFirst & best, with bold words.\nShort\nQuoted."
 
 
+def test_a_wrapper_around_the_page_is_no_boilerplate():
+    text = main_text(PAGE)
+    head, body = PAGE.split("<body>")
+    for opening in (
+        '<body class="has-sidebar">',
+        '<body class="single-post"><form id="aspnetForm">',
+        '<body><form><div class="layout with-sidebar">',
+    ):
+        assert main_text(head + opening + body) == text, opening
+    assert main_text(f'{head}<div id="main"><form>{body}') == main_text(f'{head}<div id="main">{body}')
+    plain = "A page without article markup has sentences that are long enough to be taken for its text."
+    assert main_text(f'<body class="no-sidebar"><form><nav><a>Menu</a></nav><p>{plain}</p></form>') == plain
+
+
+def test_long_boilerplate_stays_out():
+    text = "The article has one sentence that is long enough to be taken for a text by itself."
+    comment = "<article><p>I liked this a lot, thank you very much for it, and I will surely come back.</p></article>"
+    for page in (
+        f'<article><p>{text}</p></article><section id="comments">{comment * 9}</section>',
+        f'<article><p>{text}</p><section id="comments">{comment * 9}</section></article>',
+        f"<p>{text}</p><aside>{comment}</aside>",
+    ):
+        assert main_text(page) == text, page
+    assert main_text('<div class="cookie-notice">We use cookies so that this site works as well as it can for all.</div>') == ""
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<p 'x") == main_text("<p>a<") == main_text("<script>x") == ""
     line = "Plain text without any markup, long enough to be taken for an article by its wording."
