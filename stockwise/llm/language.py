@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SAMPLE = 500
@@ -87,21 +87,20 @@ def code_lengths(models: Models, texts: list[bytes]) -> np.ndarray:
 def train(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE
 ) -> Models:
-    """Fit on about ``sample`` whole texts of each language, chosen by a hash of the text.
+    """Fit on up to ``sample`` different whole texts of each language, those with the smallest hashes.
 
-    Rows without text or language are left out. The driver holds the sample and the trees;
+    Copies of a text count once. Rows without text or language are left out. The driver holds the sample and the trees;
     both grow with the number of languages, not of documents.
     """
     known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("body")
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("body")
     )
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
-        return fit({})
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, sample / n)])
-    chosen = F.pmod(F.xxhash64("body"), F.lit(1_000_003)) / 1_000_003 < F.element_at(share, F.col("lang"))
+    # Each task passes on only its own smallest hashes of a language.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = known.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= sample)
+    texts = known.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
     samples: dict[str, list[str]] = {}
-    for row in known.filter(chosen).collect():
+    for row in texts.groupBy("lang", "hash").agg(F.min("body").alias("body")).collect():
         samples.setdefault(row["lang"], []).append(row["body"])
     return fit({k: sorted(v) for k, v in samples.items()})
 

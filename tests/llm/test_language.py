@@ -43,6 +43,14 @@ def test_long_texts_cost_what_their_pieces_cost(monkeypatch):
     assert code_lengths(models, texts) == pytest.approx(whole)
 
 
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("stockwise.llm.language.fit", lambda samples: samples)
+    rows = [(f"text {i} of {lang}", lang) for lang in "abcdefgh" for i in range(2) for _ in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
+    assert train(docs, sample=3) == {lang: [f"text {i} of {lang}" for i in range(2)] for lang in "abcdefgh"}
+    assert {len(texts) for texts in train(docs, sample=1).values()} == {1}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     models = train(docs)
