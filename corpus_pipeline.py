@@ -27,11 +27,11 @@ def _rows_of(docs: DataFrame, decisions: DataFrame, *keys) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter.
 
-    The models learn from the labelled documents; without any, nothing is dropped.
+    The models learn from the labelled documents; the same documents are dropped without any.
     """
     models = language.train(docs)
     if not models.languages:
-        return docs
+        return docs.filter(language.has_letter(F.col("text")))
     found = docs.select(F.struct("*").alias("row"), language.language_of(models, "text").alias("found"))
     return found.filter(F.col("found.lang") != language.UNKNOWN).select("row.*")
 

@@ -105,6 +105,11 @@ def train(
     return fit({k: sorted(v) for k, v in samples.items()})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in any language; NULL for NULL."""
+    return text.rlike(r"\p{L}")
+
+
 def language_of(models: Models, text: str | Column) -> Column:
     """A struct of ``lang`` and ``score`` for each whole text.
 
@@ -126,7 +131,7 @@ def language_of(models: Models, text: str | Column) -> Column:
         return pd.DataFrame({"lang": np.array([*models.languages, UNKNOWN], object)[best], "score": score})
 
     text = F.col(text) if isinstance(text, str) else text
-    return run(F.when(text.rlike(r"\p{L}"), text))
+    return run(F.when(has_letter(text), text))
 
 
 def identify(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

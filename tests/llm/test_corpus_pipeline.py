@@ -22,6 +22,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(kept["packing"]) == set(kept["source mix"]) <= set(kept["near duplicates"])
 
 
+def test_texts_without_a_letter_are_dropped_without_labels_too(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 7, 8, 9, 10, 11, 12]
+
+
 def test_run_writes_every_stage(spark, tmp_path):
     odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
