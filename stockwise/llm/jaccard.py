@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.components import connected_components
+from stockwise.llm.hashing import mixed, ngram_hashes
 
 #: Keys that a task sorts at once before it passes them on.
 HELD_KEYS = 1 << 21
@@ -33,22 +34,10 @@ BLOCK_NGRAMS = 1 << 23
 MOST_BITS = 1 << 15
 
 
-def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hashes of ordered pairs of hashes."""
-    x = (a ^ (a >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25) + b
-    x = (x ^ (x >> np.uint64(28))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def ngram_set(text: bytes, width: int = 3) -> np.ndarray:
     """The distinct hashes, in order, of a text's ``width``-word n-grams; fewer words are one n-gram."""
     words = text.lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = len(words) - width + 1 if len(words) > width else min(len(words), 1)
-    found = hashes[:count]
-    for i in range(1, min(width, len(words))):
-        found = _mixed(found, hashes[i : i + count])
-    return np.unique(found)
+    return np.unique(ngram_hashes(words, min(width, max(1, len(words)))))
 
 
 def size_bands(percent: int) -> list[int]:
@@ -80,7 +69,7 @@ def piece_keys(ngrams: np.ndarray, percent: int, bands: list[int]) -> np.ndarray
         ends = np.cumsum(counts)
         content = running[ends] ^ running[ends - counts]
         number = np.arange(pieces, dtype=np.uint64) + np.uint64(level << 40)
-        keys.append(_mixed(content, number)[counts >= np.partition(counts, spare)[spare]])
+        keys.append(mixed(content, number)[counts >= np.partition(counts, spare)[spare]])
     return np.concatenate(keys)
 
 

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import exact_dedup, html_text, language, mixing, packing, simhash, suffix_dedup, surrogates, warc
+from stockwise.llm import (
+    exact_dedup,
+    html_text,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    ranked_search,
+    simhash,
+    suffix_dedup,
+    surrogates,
+    warc,
+)
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -73,3 +85,13 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, source: str, key: str = "rotate this key") -> DataFrame:
     """All documents with personal data replaced by surrogates; production jobs pass a secret key."""
     return surrogates.pseudonymize(_table(spark, source, "documents"), key)
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles have 90 % of their union in common."""
+    return jaccard.similar_sets(_table(spark, source, "documents"), width=3, percent=90)
+
+
+def documents_for_items(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, among all documents."""
+    return ranked_search.best_documents(_table(spark, source, "documents"), _table(spark, source, "benchmark"), top=20)
