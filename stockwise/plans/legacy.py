@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions.parsing import ISO_FORMAT
@@ -40,24 +40,35 @@ SALE_FIELDS = {
 }
 #: What a parts file without the column means; other absent columns are NULL.
 ABSENT = {"prazo_entrega": "7", "ativo": "S"}
-ROW_BITS = 33
 
 
 def in_file_order(lines: DataFrame) -> DataFrame:
-    """Add ``file_no`` (by path) and ``line_no`` within the file, both from 1.
+    """Add ``_file`` (its path) and ``_line``, the row's number within the file from 1.
 
-    A CSV file with quoted line breaks is read by one task, so its rows come in order.
+    Tasks read stretches of files. Counting the rows of each stretch tells where it starts, so
+    large files can be split. The rows are checkpointed, because the numbers follow the tasks.
     """
-    files = F.array(*[F.lit(f) for f in sorted(lines.inputFiles())])
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit(2**ROW_BITS - 1))
-    return lines.select("*", F.array_position(files, F.input_file_name()).alias("file_no"), (row + 1).alias("line_no"))
+    stretch = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    placed = lines.select("*", *stretch, F.monotonically_increasing_id().alias("_row")).checkpoint()
+    counts = placed.groupBy("_file", "_start").agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first") + 1
+    numbered = placed.join(counts.select("_file", "_start", shift.alias("_shift")), ["_file", "_start"])
+    return numbered.withColumn("_line", F.col("_row") + F.col("_shift")).drop("_start", "_row", "_shift")
+
+
+def file_digests(lines: DataFrame) -> DataFrame:
+    """(_file, digest) of numbered lines: equal for files with the same rows in the same order."""
+    fields = [F.col(f"`{c}`") for c in lines.columns if c not in ("_file", "_line")]
+    row = F.xxhash64("_line", *fields, *[f.isNull() for f in fields])
+    return lines.groupBy("_file").agg(F.xxhash64(F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).alias("digest"))
 
 
 def _renamed(lines: DataFrame, mapping: Mapping[str, str], fields: Mapping[str, str], wanted: list[str]) -> DataFrame:
     """The export's fields from headers named in ``mapping`` (header to stored column)."""
     given = {fields[column]: F.col(f"`{header}`") for header, column in mapping.items()}
     absent = {f: F.lit(ABSENT.get(f)).cast("string") for f in wanted if f not in given}
-    return lines.select("file_no", "line_no", *[c.alias(f) for f, c in (given | absent).items()])
+    return lines.select("_file", "_line", *[c.alias(f) for f, c in (given | absent).items()])
 
 
 def load_csv_files(
@@ -68,20 +79,34 @@ def load_csv_files(
     sale_columns: Mapping[str, str],
     date_format: str = ISO_FORMAT,
     warehouse: str | Warehouse | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load a parts file and a sales file (or folders of them) of any layout; summarise each part.
 
     The mappings go from header to stored column, so column order doesn't matter. The first
-    line of a code wins, a missing description refuses the load, and malformed sale lines go
-    to the quarantine. A parts file without lead times or active flags gives 7 days and active.
+    line of a code wins, in order of path and line; parts already stored keep every value. A
+    missing description refuses the load, and malformed sale lines go to the quarantine. A parts
+    file without lead times or active flags gives 7 days and active.
+
+    A sales file is known by its content. So a later file adds its sales, also under a name
+    used before, and a file loaded again, or lying there twice, adds nothing. Files without line
+    breaks inside fields (``line_breaks=False``) are read by many tasks.
     """
     wh = warehouse_for(spark, warehouse)
-    parts = _renamed(in_file_order(read_headered_csv(spark, parts_path)), part_columns, PART_FIELDS, ["codigo", *PART_EXPORT_FIELDS])
-    numbered = parts.withColumn("line_no", (F.col("file_no") - 1) * F.lit(2**ROW_BITS) + F.col("line_no"))
-    load_parts_frame(wh, numbered.drop("file_no").checkpoint())
-    lines = _renamed(in_file_order(read_headered_csv(spark, sales_path)), sale_columns, SALE_FIELDS, SALE_RAW_FIELDS)
-    files = lines.withColumnRenamed("file_no", "batch_id").withColumn("line_no", F.col("line_no").cast("int"))
-    sale_export = files.withColumn("export_date", F.lit(None).cast("date"))
+    lines = in_file_order(read_headered_csv(spark, parts_path, line_breaks=line_breaks))
+    parts = _renamed(lines, part_columns, PART_FIELDS, ["codigo", *PART_EXPORT_FIELDS])
+    sizes = parts.groupBy("_file").agg(F.max("_line").alias("lines"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_file", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    numbered = parts.join(before, "_file").withColumn("line_no", F.col("before") + F.col("_line")).drop("_file", "_line", "before")
+    stored = stored_parts(wh).select(F.col("part_code").alias("codigo"))
+    new = numbered.join(stored, "codigo", "left_anti").checkpoint()
+    if not new.isEmpty():
+        load_parts_frame(wh, new)
+    lines = in_file_order(read_headered_csv(spark, sales_path, line_breaks=line_breaks))
+    batches = file_digests(lines).withColumnRenamed("digest", "batch_id")
+    sales = _renamed(lines, sale_columns, SALE_FIELDS, SALE_RAW_FIELDS).join(batches, "_file")
+    sale_export = sales.withColumn("line_no", F.col("_line").cast("int")).withColumn("export_date", F.lit(None).cast("date"))
     write_sales_segment(wh, sale_export.checkpoint(), stored_parts(wh), date_format=date_format)
     return parts_with_sales(stored_parts(wh), stored_sales(wh))
 

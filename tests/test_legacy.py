@@ -6,6 +6,7 @@ import pytest
 
 from stockwise.plans import legacy, loads
 from stockwise.plans.storage import Warehouse
+from stockwise.sources.csv import read_headered_csv
 from tests import builders
 from tests.test_loads import LINES, PARTS
 
@@ -37,6 +38,44 @@ def test_files_with_other_headers_order_and_dates(spark, tmp_path):
     assert [r.reason for r in loads.stored_quarantine(wh).collect()] == ["bad_date"]
 
 
+def test_later_files_add_their_sales_and_reruns_nothing(spark, tmp_path):
+    # Made-up sales files; the second has the first one's name in another folder.
+    header, texts = "COD,DIA,QTD,VALOR\n", ["P1,2026-06-01,2,10.00\nP2,2026-06-01,1,5.00\n", "P1,2026-06-02,1,10.00\n"]
+    for night, text in enumerate(texts):
+        (tmp_path / str(night)).mkdir()
+        (tmp_path / str(night) / "VENDAS.csv").write_text(header + text)
+    (tmp_path / "PECAS.csv").write_text("COD,NOME\nP1,Filtro\nP2,Vela\n")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def load(folder, line_breaks=True):
+        found = legacy.load_csv_files(
+            spark, str(tmp_path / "PECAS.csv"), str(tmp_path / folder), {"COD": "part_code", "NOME": "description"},
+            {"COD": "part_code", "DIA": "sale_date", "QTD": "quantity", "VALOR": "unit_price"}, warehouse=wh, line_breaks=line_breaks,
+        )
+        return {r.part_code: (r.sale_lines, str(r.total_value)) for r in found.collect()}
+
+    first, both = {"P1": (1, "20.00"), "P2": (1, "5.00")}, {"P1": (2, "30.00"), "P2": (1, "5.00")}
+    assert load("0") == first
+    assert load("0", line_breaks=False) == first
+    assert load("1") == both
+    # A copy under another name is the same file.
+    (tmp_path / "1" / "COPIA.csv").write_text(header + texts[1])
+    assert load("[01]") == both
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("N\n" + "".join(f"{i}\n" for i in range(1, 5001)))
+    (tmp_path / "b.csv").write_text("N\n" + "".join(f"{i}\n" for i in range(1, 301)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = legacy.in_file_order(read_headered_csv(spark, str(tmp_path), line_breaks=False))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    found = lines.collect()
+    assert len(found) == 5300 and all(r["N"] == str(r["_line"]) for r in found)
+
+
 def test_new_parts_bring_their_earlier_sales(spark, tmp_path, monkeypatch):
     source = tmp_path / "today"
     builders.part_export(spark, PARTS).write.parquet(str(source / "part_export.parquet"))
