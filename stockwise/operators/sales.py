@@ -239,3 +239,39 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
         "sale_id", "batch_id", "line_no", "part_id", "unit_price", "median_price",
         (F.col("unit_price").cast("double") / F.col("median_price").cast("double")).alias("ratio"),
     )
+
+
+#: Parts of a work order that are paired at once.
+PAIRED_PARTS = 64
+
+
+def co_sold_part_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Pairs of parts on at least ``min_orders`` common work orders, with the orders of each.
+
+    A part on fewer orders can't reach that, so such parts are dropped before any are paired. A
+    large order's parts are dealt into blocks and every two blocks are paired apart, so one
+    order with very many parts is spread over many tasks.
+    """
+    used = sales.where(F.col("order_ref").isNotNull()).select("order_ref", "part_id").distinct()
+    per_part = used.groupBy("part_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    kept = used.join(per_part.select("part_id"), "part_id", "left_semi")
+    sizes = kept.groupBy("order_ref").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    blocks = F.ceil(F.col("parts") / PAIRED_PARTS).cast("int")
+    dealt = kept.join(sizes.select("order_ref", blocks.alias("blocks")), "order_ref")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("part_id"), F.col("blocks")).cast("int")).select(
+        "order_ref", "part_id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    )
+    cells = dealt.groupBy("order_ref", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("block", "part_id")).alias("parts")
+    )
+    pairs = cells.select("low", "high", "parts", F.explode("parts").alias("a")).select(
+        F.col("a.part_id").alias("part_a"),
+        F.explode(
+            F.filter("parts", lambda b: (b["part_id"] > F.col("a.part_id")) & ((F.col("low") == F.col("high")) | (b["block"] != F.col("a.block"))))
+        ).alias("b"),
+    )
+    counted = pairs.groupBy("part_a", F.col("b.part_id").alias("part_b")).agg(F.count(F.lit(1)).alias("orders"))
+    alone = [per_part.select(F.col("part_id").alias(f"part_{x}"), F.col("orders").alias(f"orders_{x}")) for x in "ab"]
+    return counted.where(F.col("orders") >= min_orders).join(alone[0], "part_a").join(alone[1], "part_b").select(
+        "part_a", "part_b", "orders", "orders_a", "orders_b"
+    )

@@ -42,6 +42,11 @@ def work_order_summary(spark: SparkSession, source: Source) -> DataFrame:
     return sales_ops.work_order_summary(star_of(spark, source).sales)
 
 
+def co_sold_part_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
+    """Pairs of parts used on the same work orders, for kits and joint reordering."""
+    return sales_ops.co_sold_part_pairs(star_of(spark, source).sales, min_orders)
+
+
 def part_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime sales profile per part."""
     return sales_ops.part_sales_summary(star_of(spark, source).sales)
