@@ -16,12 +16,15 @@ from stockwise.operators.leadtime import applicable_notices
 
 
 def stock_on(levels: DataFrame, as_of: dt.date) -> DataFrame:
-    """(codigo, on_hand, pack_size) by each code's last count on or before ``as_of``."""
+    """(codigo, on_hand, pack_size, counted_on) by each code's last count on or before ``as_of``."""
     counted = levels.where(F.col("saldo").isNotNull() & (F.col("data") <= F.lit(as_of)))
     last = F.max(F.struct("data", "level_id", "saldo", "embalagem")).alias("last")
     pack = F.when(F.col("last.embalagem") >= 1, F.col("last.embalagem")).otherwise(1)
     return counted.groupBy("codigo").agg(last).select(
-        "codigo", F.col("last.saldo").cast("decimal(12,2)").alias("on_hand"), pack.cast("int").alias("pack_size")
+        "codigo",
+        F.col("last.saldo").cast("decimal(12,2)").alias("on_hand"),
+        pack.cast("int").alias("pack_size"),
+        F.col("last.data").alias("counted_on"),
     )
 
 
@@ -116,6 +119,82 @@ def lost_demand_days(sales: DataFrame, parts: DataFrame, levels: DataFrame) -> D
     )
 
 
+def stockout_days(sales: DataFrame, parts: DataFrame, levels: DataFrame) -> DataFrame:
+    """(part_id, day): the days that ``lost_demand_days`` counts for each part sold."""
+    span = sales.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi")).first()
+    lo, hi = F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date")
+    counts = levels.where(F.col("saldo").isNotNull() & (F.col("data") <= hi)).groupBy("codigo", "data").agg(
+        F.max(F.struct("level_id", "saldo")).alias("last")
+    )
+    next_count = F.lead("data").over(Window.partitionBy("codigo").orderBy("data"))
+    ends = F.least(F.date_sub(next_count, 1), hi)
+    empty = counts.select("codigo", "last.saldo", F.greatest("data", lo).alias("start"), ends.alias("end")).where("saldo <= 0 AND start <= end")
+    sold = sales.select("part_id", F.col("sale_date").alias("day")).distinct()
+    known = parts.join(sold, "part_id", "left_semi").select("part_id", "part_code")
+    days = empty.join(known, F.col("codigo") == F.col("part_code")).select("part_id", F.explode(F.sequence("start", "end")).alias("day"))
+    return days.join(sold, ["part_id", "day"], "left_anti")
+
+
+def substitute_sales(similar: DataFrame, sales: DataFrame, parts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each pair of similar parts with what the second sold while the first was out of stock, and otherwise."""
+    out = stockout_days(sales, parts, levels).join(similar.select("part_id").distinct(), "part_id", "left_semi").checkpoint()
+    daily = sales.groupBy(F.col("part_id").alias("other_id"), F.col("sale_date").alias("day")).agg(F.sum("quantity").alias("quantity"))
+    beside = similar.select("part_id", "other_id").join(daily, "other_id").join(out.withColumn("is_out", F.lit(True)), ["part_id", "day"], "left")
+    during = F.col("is_out").isNotNull()
+    sold = beside.groupBy("part_id", "other_id").agg(
+        F.sum(F.when(during, F.col("quantity"))).alias("sold_during"), F.sum(F.when(~during, F.col("quantity"))).alias("sold_otherwise")
+    )
+    days = out.groupBy("part_id").agg(F.count(F.lit(1)).cast("int").alias("stockout_days"))
+    codes = parts.select("part_id", "part_code")
+    others = parts.select(F.col("part_id").alias("other_id"), F.col("part_code").alias("substitute_code"))
+    found = similar.join(sold, ["part_id", "other_id"], "left").join(days, "part_id", "left").join(codes, "part_id").join(others, "other_id")
+    return found.select(
+        "part_code",
+        "substitute_code",
+        "similarity",
+        F.coalesce("stockout_days", F.lit(0)).alias("stockout_days"),
+        *[F.coalesce(c, F.lit(0)).cast("decimal(22,2)").alias(c) for c in ("sold_during", "sold_otherwise")],
+    )
+
+
+def stock_age(stock: DataFrame, parts: DataFrame, receipts: DataFrame, as_of: dt.date) -> DataFrame:
+    """The receipts that the units on each shelf come from, first in, first out.
+
+    What is left came last, so a receipt has units left if later ones don't fill the shelf. Whole
+    months are summed up first: only months that reach the shelf are looked at receipt by receipt,
+    each on its own. Units beyond all receipts have no receipt and no age.
+    """
+    held = stock.where("on_hand > 0").join(parts, F.col("part_code") == F.col("codigo")).select(
+        "part_code", "supplier", "unit_cost", "on_hand", "counted_on"
+    )
+    arrived = receipts.dropDuplicates(["receipt_id"]).where("quantidade > 0").select(
+        F.col("codigo").alias("part_code"), "receipt_id", F.col("fornecedor").alias("from_supplier"),
+        F.col("recebido_em").alias("received_on"), F.col("quantidade").cast("decimal(12,2)").alias("units"),
+        F.trunc("recebido_em", "month").alias("month"),
+    )
+    arrived = arrived.join(held, "part_code").where("received_on <= counted_on")
+    later = Window.partitionBy("part_code").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = arrived.groupBy("part_code", "month").agg(F.sum("units").alias("month_units")).select(
+        "part_code", "month", F.coalesce(F.sum("month_units").over(later), F.lit(0)).alias("later_units")
+    )
+    in_month = Window.partitionBy("part_code", "month").orderBy(F.desc("received_on"), F.desc("receipt_id"))
+    since = F.coalesce(F.sum("units").over(in_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    reached = arrived.join(months, ["part_code", "month"]).where("later_units < on_hand")
+    left = reached.withColumn("quantity", F.least(F.col("units"), F.col("on_hand") - F.col("later_units") - since)).where("quantity > 0")
+    known = left.select("part_code", "receipt_id", F.col("from_supplier").alias("supplier"), "received_on", "quantity", "unit_cost")
+    total = arrived.groupBy("part_code").agg(F.sum("units").alias("total"))
+    unknown = held.join(total, "part_code", "left").withColumn("quantity", F.col("on_hand") - F.coalesce("total", F.lit(0)))
+    unknown = unknown.where("quantity > 0").select(
+        "part_code", F.lit(None).cast("bigint").alias("receipt_id"), "supplier", F.lit(None).cast("date").alias("received_on"), "quantity", "unit_cost"
+    )
+    return known.unionByName(unknown).select(
+        "part_code", "receipt_id", "supplier", "received_on",
+        F.datediff(F.lit(as_of), "received_on").alias("age_days"),
+        F.col("quantity").cast("decimal(12,2)").alias("quantity"),
+        (F.col("quantity").cast("decimal(12,2)") * F.col("unit_cost")).cast("decimal(22,2)").alias("stock_value"),
+    )
+
+
 def reorder_point_coverage(policy: DataFrame, sales: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """How often the reorder point covered the demand of a whole lead time in later sales.
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULTS, PolicyParams
-from stockwise.operators import stock
+from stockwise.operators import distribution, stock
 from stockwise.operators.ingest import conform_parts
+from stockwise.operators.matching import similar_descriptions
 from stockwise.operators.policy import policy_columns, round_policy
 from stockwise.operators.replenishment import effective_lead_time
 from stockwise.operators.window import recent_sales, sales_up_to
@@ -80,6 +81,44 @@ def supplier_lead_time_reliability(spark: SparkSession, source: str) -> DataFram
     return stock.supplier_reliability(read_table(spark, source, "purchase_receipts"), notices, parts)
 
 
+def substitute_parts(
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, percent: int = 85, window_days: int = DEFAULTS.window_days
+) -> DataFrame:
+    """Parts with nearly the same description, and what one sold while the other was out of stock."""
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
+    window = sales_up_to(recent_sales(star.sales, day, window_days), day).select("part_id", "sale_date", "quantity").checkpoint()
+    similar = similar_descriptions(star.parts, percent).checkpoint()
+    return stock.substitute_sales(similar, window, star.parts, read_table(spark, source, "stock_levels"))
+
+
+def lead_time_demand(
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, params: PolicyParams = DEFAULTS
+) -> DataFrame:
+    """The reorder point from the real distribution of a lead time's demand, beside the policy's."""
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
+    lead = effective_lead_time(F.col("lead_time_days"), params.default_lead_time)
+    leads = star.parts.select("part_id", "part_code", lead.alias("lead_time_days")).where("lead_time_days >= 1")
+    points = round_policy(_known_policy(star, day, params)).select("part_id", "reorder_point").join(leads, "part_id")
+    window = sales_up_to(recent_sales(star.sales, day, params.window_days), day)
+    return distribution.lead_time_demand(points, window)
+
+
+def demand_shifts(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The date on which each part's demand level changed most, over the whole sales history."""
+    star = star_of(spark, source)
+    return distribution.demand_shifts(sales_up_to(star.sales, resolve_as_of(star.nights, as_of)), star.parts)
+
+
+def stock_age(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """How old the stock on the shelf is, first in, first out, and what it cost."""
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
+    levels = stock.stock_on(read_table(spark, source, "stock_levels"), day)
+    return stock.stock_age(levels, star.parts, read_table(spark, source, "purchase_receipts"), day)
+
+
 def known_reorder_points(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     """(part_code, reorder_point) of a day's policy, fixed in a checkpoint for long-running readers."""
     star = star_of(spark, source)
