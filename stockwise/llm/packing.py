@@ -30,6 +30,8 @@ from tokenizers import Tokenizer
 WINDOW = 1024
 END_TOKEN = 0
 REMEMBERED = 600_000
+#: Longer pieces, such as huge runs of line breaks, are more than the fast encoder's pattern can take.
+LONG_PIECE = 10_000
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before another white-space character: there a token may span the cut at a space.
@@ -53,12 +55,12 @@ def _byte_ranks(vocabulary: dict[str, int], special: set[str]) -> dict[bytes, in
 class Pieces(dict):
     """Encoded ids by piece of text, each piece being what follows ``lead``."""
 
-    def __init__(self, encode, lead: str):
+    def __init__(self, encode, encode_long, lead: str):
         super().__init__()
-        self.encode, self.lead = encode, lead
+        self.encode, self.encode_long, self.lead = encode, encode_long, lead
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(self.lead + piece)
+        ids = (self.encode if len(piece) < LONG_PIECE else self.encode_long)(self.lead + piece)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < REMEMBERED:
             self[piece] = packed
@@ -78,14 +80,17 @@ class Encoder:
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = _byte_ranks(self.tokenizer.get_vocab(with_added_tokens=False), special)
         encode = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.first, self.later = Pieces(encode, ""), Pieces(encode, " ")
+        self.first, self.later = Pieces(encode, self._encode_whole, ""), Pieces(encode, self._encode_whole, " ")
         self.whole = "|".join([SPACES, *map(re.escape, special)])
 
+    def _encode_whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def __call__(self, column: pa.Array) -> list[bytes]:
         out = []
         for text, whole in zip(column.to_pylist(), pc.match_substring_regex(column, self.whole).to_pylist()):
             if whole:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                ids = self._encode_whole(text)
                 out.append(struct.pack(f"<{len(ids)}I", *ids))
             else:
                 first, *others = text.split(" ")

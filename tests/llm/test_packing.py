@@ -52,6 +52,13 @@ def test_white_space_and_special_tokens_are_encoded_as_in_the_whole_text(spark,
     assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
 
+def test_very_long_runs_of_white_space(spark, tokenizer):
+    texts = [f"a{c * 2_000_000}b c" for c in "\n\t \u3000"] + ["x" * 300_000 + " y", "\n" * 12_000 + " z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    found = _rebuilt(pack_documents(docs).collect())
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_a_piece_goes_where_the_sum_of_squares_stays_smallest():
     def levels(packer):
         return {h: int(n) for h, n in enumerate(packer.counts) if n}
