@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Comments, declarations, elements without readable text, tags, and a tag cut off at the end.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg\b[^>]*/>"
     r"|<(script|style|template|noscript|title|svg|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/a-z][^>]*\Z""",
     re.S | re.I,
@@ -46,11 +46,15 @@ BOILERPLATE_NAMES = frozenset(
     "subscribe toolbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: First words of classes that say what an article is about, not what the element is.
+TOPIC_NAMES = frozenset("cat category format label status tag topic type".split())
 
 #: Weights of the classifier, in the units of the smoothness edges.
 IN_BOILERPLATE, IN_ARTICLE = -9.0, 4.0
 ALL_LINKS, LONG, SENTENCE, TINY = -3.0, 1.5, 0.5, -1.0
 NEXT_TO, SAME_PARENT = 0.5, 0.75
+#: Less than this is rounding.
+LEAST_FLOW = 1e-9
 
 
 @dataclass
@@ -62,16 +66,35 @@ class Block:
 
 @dataclass
 class Container:
+    """An element, how many of its names stand for boilerplate and for an article, and its text's length."""
+
     tag: str
-    names: set[str]
+    boilerplate: int
+    article: int
     parent: int
     size: int = 0
 
-    def is_boilerplate(self) -> bool:
-        return self.tag in BOILERPLATE_TAGS or bool(self.names & BOILERPLATE_NAMES)
+    def is_boilerplate(self, page: int) -> bool:
+        """By tag, or by most of its names; if they are even, by holding little of the page."""
+        if self.tag in BOILERPLATE_TAGS or self.boilerplate > self.article:
+            return True
+        return self.boilerplate > 0 and self.boilerplate == self.article and 2 * self.size <= page
 
     def is_article(self) -> bool:
-        return self.tag in ("article", "main") or bool(self.names & ARTICLE_NAMES)
+        return self.tag in ("article", "main") or self.article > 0
+
+
+def _name_counts(attributes: str) -> tuple[int, int]:
+    """How many class names, ids and roles stand for boilerplate and how many for an article."""
+    boilerplate = article = 0
+    for name in " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower().split():
+        words = WORDS.findall(name)
+        if words and words[0] not in TOPIC_NAMES:
+            if not BOILERPLATE_NAMES.isdisjoint(words):
+                boilerplate += 1
+            elif not ARTICLE_NAMES.isdisjoint(words):
+                article += 1
+    return boilerplate, article
 
 
 def _container_scores(containers: list[Container]) -> list[float]:
@@ -82,7 +105,9 @@ def _container_scores(containers: list[Container]) -> list[float]:
     """
     for x in reversed(containers[1:]):
         containers[x.parent].size += x.size
-    articles = [i for i, x in enumerate(containers) if x.is_article() and not x.is_boilerplate()]
+    page = containers[0].size
+    boilerplate = [x.is_boilerplate(page) for x in containers]
+    articles = [i for i, x in enumerate(containers) if x.is_article() and not boilerplate[i]]
     around, i = set(), max(articles, key=lambda i: containers[i].size, default=0)
     while i:
         i = containers[i].parent
@@ -91,12 +116,12 @@ def _container_scores(containers: list[Container]) -> list[float]:
     for i, x in enumerate(containers[1:], 1):
         outer = scores[x.parent]
         may_wrap = x.tag == "form" or (x.tag not in BOILERPLATE_TAGS and i in around)
-        if x.names & BOILERPLATE_NAMES:
+        if x.boilerplate:
             may_wrap = may_wrap and i in around
-        wraps_page = may_wrap and 2 * x.size > containers[0].size
-        if x.is_boilerplate() and not wraps_page or (x.tag == "header" and outer < IN_ARTICLE):
+        wraps_page = may_wrap and 2 * x.size > page
+        if boilerplate[i] and not wraps_page or (x.tag == "header" and outer < IN_ARTICLE):
             outer = min(outer, 0.0) + IN_BOILERPLATE
-        elif outer == 0 and x.is_article() and not x.is_boilerplate():
+        elif outer == 0 and x.is_article() and not boilerplate[i]:
             outer = IN_ARTICLE
         scores.append(outer)
     return scores
@@ -105,7 +130,7 @@ def _container_scores(containers: list[Container]) -> list[float]:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page with their scores, in page order."""
     found: list[Block] = []
-    containers = [Container("", set(), 0)]
+    containers = [Container("", 0, 0, 0)]
     stack = [("", 0)]
     parts: list[str] = []
     linked = links = end = 0
@@ -145,10 +170,9 @@ def blocks(page: str) -> list[Block]:
             continue
         if not match[2]:
             # The classes of a body tell of the whole page.
-            named = match[4] and tag != "body"
-            names = set(WORDS.findall(" ".join(NAMES.findall(match[4])).lower())) if named else set()
+            names = _name_counts(match[4]) if match[4] and tag != "body" else (0, 0)
             stack.append((tag, len(containers)))
-            containers.append(Container(tag, names, stack[-2][1]))
+            containers.append(Container(tag, *names, stack[-2][1]))
         elif any(x[0] == tag for x in stack):
             while stack.pop()[0] != tag:
                 pass
@@ -163,35 +187,46 @@ def blocks(page: str) -> list[Block]:
 def article_side(scores: list[float], edges: dict[int, dict[int, float]]) -> list[bool]:
     """The minimum cut between positive and negative scores: True on the positive side.
 
-    ``edges`` holds capacities in both directions and is used up. Flow goes along shortest
-    augmenting paths from blocks with score to spare to blocks that lack it.
+    ``edges`` holds capacities in both directions and is used up. Flow goes from blocks with
+    score to spare to blocks that lack it, in phases: each fills all shortest ways at once.
     """
-    spare = list(scores)
+    spare, around = list(scores), [list(edges[i]) for i in range(len(scores))]
     while True:
-        came = {i: i for i, s in enumerate(spare) if s > 1e-9}
-        queue = deque(came)
-        sink = None
-        while queue and sink is None:
+        level = {i: 0 for i, s in enumerate(spare) if s > LEAST_FLOW}
+        sources, queue, lacking = list(level), deque(level), False
+        while queue:
             i = queue.popleft()
             for j, room in edges[i].items():
-                if room > 1e-9 and j not in came:
-                    came[j] = i
-                    if spare[j] < -1e-9:
-                        sink = j
-                        break
+                if room > LEAST_FLOW and j not in level:
+                    level[j] = level[i] + 1
+                    lacking = lacking or spare[j] < -LEAST_FLOW
                     queue.append(j)
-        if sink is None:
-            return [i in came for i in range(len(scores))]
-        path = [sink]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(spare[path[-1]], -spare[sink], *(edges[i][j] for i, j in steps))
-        spare[path[-1]] -= flow
-        spare[sink] += flow
-        for i, j in steps:
-            edges[i][j] -= flow
-            edges[j][i] += flow
+        if not lacking:
+            return [i in level for i in range(len(scores))]
+        tried = [0] * len(scores)
+        for source in sources:
+            path = [source]
+            while path and spare[source] > LEAST_FLOW:
+                i = path[-1]
+                if spare[i] < -LEAST_FLOW:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(spare[source], -spare[i], *(edges[a][b] for a, b in steps))
+                    spare[source] -= flow
+                    spare[i] += flow
+                    for a, b in steps:
+                        edges[a][b] -= flow
+                        edges[b][a] += flow
+                    path = [source]
+                elif tried[i] == len(around[i]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    j = around[i][tried[i]]
+                    if edges[i][j] > LEAST_FLOW and level[j] == level[i] + 1:
+                        path.append(j)
+                    else:
+                        tried[i] += 1
 
 
 def main_text(page: str) -> str:

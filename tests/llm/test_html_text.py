@@ -1,7 +1,7 @@
 import itertools
 import random
 
-from stockwise.llm.html_text import article_side, extract_pages, main_text
+from stockwise.llm.html_text import article_side, blocks, extract_pages, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head>
 <body><header><h1>Site</h1></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><!-- ad --><div class="ad">Buy now!</div>
@@ -73,3 +73,38 @@ def test_odd_rows(spark):
     assert found.columns == ["page_id", "url", "text"]
     assert sorted((r["page_id"] or 0, len(r["text"])) for r in found.collect()) == [(0, 0), (1, 52), (1, 52)]
     assert extract_pages(pages.filter("false")).count() == 0
+
+
+LINE = "The article has one sentence that is long enough to be taken for a text by itself."
+
+
+def test_no_single_word_of_a_class_decides():
+    menu = '<div class="main-nav">Home and away</div>'
+    for opening in (
+        '<article class="post type-post status-publish category-social tag-search">',
+        '<div class="entry-content tag-search">',
+        '<article class="post social">',
+        '<div id="main-content" class="has-sidebar">',
+    ):
+        assert main_text(f"<body>{menu}{opening}<h2>A title</h2><p>{LINE}</p>") == f"A title\n{LINE}", opening
+    assert main_text(f'<article><p>{LINE}</p></article><article class="comment"><p>{LINE}</p></article>') == LINE
+
+
+def test_text_after_an_empty_drawing_stays():
+    page = f'<article><p>{LINE}</p><p>An icon <svg class="x" viewBox="0 0 1 1"/> in a line.</p><svg><path d="M0"/><text>no</text></svg><p>{LINE}</p>'
+    assert main_text(page) == f"{LINE}\nAn icon in a line.\n{LINE}"
+
+
+def test_the_cut_corrects_blocks_by_their_surroundings():
+    """Short lines between paragraphs belong to the text, a sentence among links doesn't, whatever each scores alone."""
+    page = f"<div><p>{LINE}</p><p>Yes</p><p>{LINE}</p></div>"
+    assert [b.score > 0 for b in blocks(page)] == [True, False, True]
+    assert main_text(page) == f"{LINE}\nYes\n{LINE}"
+    links = '<p><a href="/">Somewhere else on this site</a></p>'
+    page = f"<div><p>{LINE}</p></div><div>{links * 2}<p>All of it.</p>{links * 2}</div>"
+    assert main_text(page) == LINE
+
+
+def test_pages_of_very_many_blocks():
+    page = f"<main>{f'<p>{LINE}</p><ul><li><a>home</a></li></ul><div>tiny</div>' * 40_000}"
+    assert main_text(page).count(LINE) == 40_000
