@@ -16,13 +16,15 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def with_star_schema(body: str) -> str:
+    """A job's own CTEs and SELECT behind the common CTEs."""
+    base, body = _text("star_schema").strip(), body.strip()
+    return f"WITH {base}\n{body}" if body.startswith(",") or body.lower().startswith("select") else f"WITH {base},\n{body}"
+
+
 def reference_sql(name: str) -> str:
     """Complete SQL of a job: the common CTEs followed by the job's own text."""
-    body = _text(name).strip()
-    base = _text("star_schema").strip()
-    if body.startswith(","):
-        return f"WITH {base}\n{body}"
-    return f"WITH {base}\n{body}" if body.lower().startswith("select") else f"WITH {base},\n{body}"
+    return with_star_schema(_text(name))
 
 
 def available() -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockwise.config import DEFAULTS, PolicyParams
 from stockwise.operators import distribution, stock
 from stockwise.operators.ingest import conform_parts
+from stockwise.operators.leadtime import lead_time_history
 from stockwise.operators.matching import similar_descriptions
 from stockwise.operators.policy import policy_columns, round_policy
 from stockwise.operators.replenishment import effective_lead_time
@@ -125,3 +126,21 @@ def known_reorder_points(spark: SparkSession, source: str, as_of: dt.date | str
     policy = round_policy(_known_policy(star, resolve_as_of(star.nights, as_of)))
     points = policy.where(F.col("reorder_point").isNotNull()).join(star.parts, "part_id")
     return points.select("part_code", "reorder_point").checkpoint()
+
+
+def waiting_terms(
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, params: PolicyParams = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """What long-running readers need to know about waits: ``known_reorder_points`` with each part's
+    usual lead time, and the lead times quoted for a span of days (part_code, first_day, end_day, lead)."""
+    parts = conform_parts(read_table(spark, source, "part_export"))
+    usual = parts.select("part_code", effective_lead_time(F.col("lead_time_days"), params.default_lead_time).alias("usual_lead"))
+    points = known_reorder_points(spark, source, as_of).join(usual, "part_code").checkpoint()
+    history = lead_time_history(read_table(spark, source, "lead_time_updates"), parts)
+
+    def first_midnight(at: str):
+        return F.date_add(F.to_date(F.col(at) - F.expr("INTERVAL 1 MICROSECOND")), 1)
+
+    end = F.coalesce(first_midnight("valid_to"), F.lit(dt.date.max))
+    spans = history.select("part_code", first_midnight("valid_from").alias("first_day"), end.alias("end_day"), F.col("lead_time_days").alias("lead"))
+    return points, spans.where("first_day < end_day").checkpoint()
