@@ -7,11 +7,13 @@ newest nightly file.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULTS, PolicyParams
+from stockwise.operators import budget as budgets
 from stockwise.operators import distribution, stock
 from stockwise.operators.ingest import conform_parts
 from stockwise.operators.leadtime import lead_time_history
@@ -37,6 +39,37 @@ def reorder_suggestions(spark: SparkSession, source: str, as_of: dt.date | str |
     return stock.reorder_suggestions(round_policy(_known_policy(star, day)), star.parts, levels)
 
 
+def order_budget(
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, budget: Decimal | None = None
+) -> DataFrame:
+    """Which of the suggested orders to place first when the money for the day is short.
+
+    Orders go by revenue class, days of cover and cost. Suppliers may ask for a least order value.
+    Without a ``budget`` there is a quarter of what all suggested orders cost.
+    """
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
+    policy = _known_policy(star, day).checkpoint()
+    levels = stock.stock_on(read_table(spark, source, "stock_levels"), day)
+    suggested = stock.reorder_suggestions(round_policy(policy), star.parts, levels)
+    demand = policy.select("part_id", "abc_class", "daily_mean", "total_quantity").join(star.parts.select("part_id", "part_code", "unit_cost"), "part_id")
+    sells = F.col("daily_mean") > 0
+    # The calendar is the same for all parts, so stock over total demand orders exactly by days of cover.
+    exact = (F.col("on_hand") * 100).cast("decimal(18,0)") / (F.col("total_quantity") * 100).cast("decimal(18,0)")
+    cost = (F.col("order_quantity") * F.col("unit_cost")).cast("decimal(22,2)")
+    orders = suggested.join(demand, "part_code").select(
+        "part_code", "supplier", "abc_class",
+        F.when(sells, F.col("on_hand").cast("double") / F.col("daily_mean")).alias("days_of_cover"),
+        F.when(sells, exact).alias("cover"),
+        "order_quantity", cost.alias("cost"), (cost * 100).cast("bigint").alias("cents"),
+    )
+    order = [F.col(c).asc_nulls_last() for c in ("abc_class", "cover", "cost", "part_code")]
+    ranked = budgets.ranked_by(orders, order, "priority").checkpoint()
+    cents = int(budget * 100) if budget is not None else int(ranked.agg(F.sum("cents")).first()[0] or 0) // 4
+    chosen = budgets.choose_orders(ranked, budgets.minimum_orders(read_table(spark, source, "supplier_terms"), day), cents)
+    return chosen.select("part_code", "supplier", "abc_class", "days_of_cover", "order_quantity", "cost", "priority", "placed")
+
+
 def capital_in_stock(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Money tied up per part on the shelf, with its revenue class and days of cover."""
     star = star_of(spark, source)
