@@ -29,6 +29,15 @@ def test_texts_without_a_letter_are_dropped_without_labels_too(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 7, 8, 9, 10, 11, 12]
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = {"en": "the house is old and the garden is small ", "de": "das Haus ist alt und der Garten ist klein "}
+    rows = [(i * 2 + j, text * 5, lang if i else None, "a", 9) for i in range(6) for j, (lang, text) in enumerate(texts.items())]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    found = corpus_pipeline.known_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {i: list(texts)[i % 2] for i, *_ in rows}
+
+
 def test_run_writes_every_stage(spark, tmp_path):
     odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
