@@ -25,7 +25,8 @@ def _rows_of(docs: DataFrame, decisions: DataFrame, *keys) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter.
+    """Drop documents in no language, those without text or without a letter, and name the
+    language of those that come without one.
 
     The models learn from the labelled documents; the same documents are dropped without any.
     """
@@ -33,7 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not models.languages:
         return docs.filter(language.has_letter(F.col("text")))
     found = docs.select(F.struct("*").alias("row"), language.language_of(models, "text").alias("found"))
-    return found.filter(F.col("found.lang") != language.UNKNOWN).select("row.*")
+    named = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang"))
+    return found.filter(F.col("found.lang") != language.UNKNOWN).select(named.alias("row")).select("row.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
