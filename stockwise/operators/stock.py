@@ -195,6 +195,28 @@ def stock_age(stock: DataFrame, parts: DataFrame, receipts: DataFrame, as_of: dt
     )
 
 
+def slow_moving_returns(capital: DataFrame, aged: DataFrame, parts: DataFrame, terms: DataFrame, as_of: dt.date, days: int = 365) -> DataFrame:
+    """Units of slow parts that their suppliers take back on a day, and what they pay for them.
+
+    Slow parts have more than ``days`` days of cover, or no demand at all. A supplier's last terms up
+    to the day hold; units of unknown age go back only where there is no limit of days.
+    """
+    last = F.max(F.struct("vigente_desde", "term_id", "devolucao", "devolucao_dias", "devolucao_pct")).alias("last")
+    takes_back = terms.where(F.col("vigente_desde") <= F.lit(as_of)).groupBy(F.col("fornecedor").alias("supplier")).agg(last).where("last.devolucao = 'S'")
+    slow = capital.where(F.col("days_of_cover").isNull() | (F.col("days_of_cover") > days)).select("part_code", "days_of_cover")
+    limit = F.col("last.devolucao_dias")
+    units = aged.join(slow, "part_code").join(takes_back, "supplier").where(limit.isNull() | (limit >= F.col("age_days")))
+    grouped = units.groupBy("part_code", "supplier").agg(
+        F.first("days_of_cover").alias("days_of_cover"), F.sum("quantity").alias("units"), F.first("last.devolucao_pct").alias("pct")
+    )
+    value = F.col("units") * F.col("unit_cost")
+    refund = value * F.coalesce("pct", F.lit(100)) / 100
+    return grouped.join(parts.select("part_code", "unit_cost"), "part_code").select(
+        "part_code", "supplier", "days_of_cover", F.col("units").cast("decimal(12,2)").alias("quantity"),
+        value.cast("decimal(22,2)").alias("stock_value"), refund.cast("decimal(22,2)").alias("refund_value"),
+    )
+
+
 def reorder_point_coverage(policy: DataFrame, sales: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """How often the reorder point covered the demand of a whole lead time in later sales.
 

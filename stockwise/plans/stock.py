@@ -153,6 +153,14 @@ def stock_age(spark: SparkSession, source: str, as_of: dt.date | str | None = No
     return stock.stock_age(levels, star.parts, read_table(spark, source, "purchase_receipts"), day)
 
 
+def slow_moving_returns(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Stock with more than a year of cover that the supplier takes back, with its value."""
+    star = star_of(spark, source)
+    day = resolve_as_of(star.nights, as_of)
+    capital, aged = capital_in_stock(spark, source, day), stock_age(spark, source, day)
+    return stock.slow_moving_returns(capital, aged, star.parts, read_table(spark, source, "supplier_terms"), day)
+
+
 def known_reorder_points(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     """(part_code, reorder_point) of a day's policy, fixed in a checkpoint for long-running readers."""
     star = star_of(spark, source)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["part_export", "sale_export", "lead_time_updates", "stock_levels", "purchase_receipts", "part", "lineitem"]
+TABLES = ["part_export", "sale_export", "lead_time_updates", "stock_levels", "purchase_receipts", "supplier_terms", "part", "lineitem"]
 
 
 def data_root() -> str:
