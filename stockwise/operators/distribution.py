@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# These functions travel with the tasks, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Longest table of all totals that is filled; totals spread wider are kept as a list.
 TABLE = 1 << 21
 #: Chances that a list of totals may lose altogether each time it is extended.

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,6 +24,9 @@ from stockwise.plans.storage import Warehouse
 from stockwise.schemas import MONEY
 from stockwise.streaming.alerts import STOCK_LEVELS
 
+# These functions travel with the tasks, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECEIPTS = "receipt_id bigint, codigo string, fornecedor string, pedido_em date, recebido_em date, quantidade double"
 CHANGES = "level_id bigint, part_code string, counted_on date, due_on date, on_hand double, is_open boolean"
 
