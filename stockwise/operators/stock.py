@@ -195,6 +195,44 @@ def stock_age(stock: DataFrame, parts: DataFrame, receipts: DataFrame, as_of: dt
     )
 
 
+def stock_discrepancies(levels: DataFrame, receipts: DataFrame, sales: DataFrame, parts: DataFrame) -> DataFrame:
+    """Counts that differ from the previous count plus receipts minus sales since then.
+
+    Receipts, sales and counts are first brought down to one row per part and day; running totals
+    over these days then give what moved between two counts.
+    """
+    money, nothing = "decimal(22,2)", F.lit(None)
+    arrived = receipts.dropDuplicates(["receipt_id"]).select(
+        F.col("codigo").alias("part_code"), F.col("recebido_em").alias("day"),
+        F.col("quantidade").cast("decimal(12,2)").alias("received"), nothing.cast("decimal(12,2)").alias("sold"), nothing.alias("last"),
+    )
+    sold = sales.join(parts.select("part_id", "part_code"), "part_id").select(
+        "part_code", F.col("sale_date").alias("day"), nothing.cast("decimal(12,2)").alias("received"), F.col("quantity").alias("sold"), nothing.alias("last")
+    )
+    counts = levels.where("saldo IS NOT NULL").select(
+        F.col("codigo").alias("part_code"), F.col("data").alias("day"), *[nothing.cast("decimal(12,2)").alias(c) for c in ("received", "sold")],
+        F.struct("level_id", F.col("saldo").cast("decimal(12,2)").alias("counted")).alias("last"),
+    )
+    days = counts.union(arrived).union(sold).where("day IS NOT NULL").groupBy("part_code", "day").agg(
+        F.sum("received").alias("received"), F.sum("sold").alias("sold"), F.max("last").alias("last")
+    )
+    by_day = Window.partitionBy("part_code").orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    totals = [F.coalesce(F.sum(c).over(upto), F.lit(0)).cast(money).alias(c) for c in ("received", "sold")]
+    counted = days.select("part_code", "day", F.col("last.counted").alias("counted"), *totals).where("counted IS NOT NULL")
+    previous = [F.lag(c).over(by_day).alias(f"previous_{c}") for c in ("day", "counted", "received", "sold")]
+    between = counted.select("*", *previous).where("previous_day IS NOT NULL").select(
+        "part_code", F.col("day").alias("counted_on"), F.col("previous_day").alias("previous_on"), "counted", "previous_counted",
+        *[(F.col(c) - F.col(f"previous_{c}")).cast(money).alias(c) for c in ("received", "sold")],
+    )
+    compared = between.withColumn("expected", (F.col("previous_counted") + F.col("received") - F.col("sold")).cast(money))
+    compared = compared.withColumn("difference", (F.col("counted") - F.col("expected")).cast(money)).where("difference != 0")
+    return compared.join(parts.select("part_code", "unit_cost"), "part_code").select(
+        "part_code", "counted_on", "previous_on", "received", "sold", "expected", "counted", "difference",
+        (F.col("difference") * F.col("unit_cost")).cast(money).alias("difference_value"),
+    )
+
+
 def slow_moving_returns(capital: DataFrame, aged: DataFrame, parts: DataFrame, terms: DataFrame, as_of: dt.date, days: int = 365) -> DataFrame:
     """Units of slow parts that their suppliers take back on a day, and what they pay for them.
 

@@ -14,11 +14,13 @@ from stockwise.plans.loads import (
     LOADED,
     PARTS_TABLE,
     QUARANTINED,
+    REPAIRED,
     SALES_TABLE,
     id_shift,
     load_parts_frame,
     loaded_batches,
     refuse_nameless,
+    repaired_keys,
     stored_parts,
     stored_sales,
     warehouse_for,
@@ -143,11 +145,12 @@ def add_new_parts(spark: SparkSession, source: str, warehouse: str | Warehouse)
     refuse_nameless(new)
     if not new.isEmpty():
         wh.publish(PARTS_TABLE, stored.unionByName(new))
-    known = wh.read_segments(SALES_TABLE, "lines", LINES).select("part_id").distinct()
+    known = wh.read_segments(SALES_TABLE, "lines", LINES).where(F.col("status") != REPAIRED).select("part_id").distinct()
     idle = stored_parts(wh).join(known, "part_id", "left_anti").checkpoint()
     files = loaded_batches(wh).groupBy("batch_id").agg(F.min("file_no").alias("file_no"))
     codes = idle.select(F.col("part_code").alias("codigo_peca"))
     lines = read_table(spark, source, "sale_export").join(codes, "codigo_peca", "left_semi").join(files, "batch_id", "left_semi")
+    lines = lines.join(repaired_keys(wh), ["batch_id", "line_no"], "left_anti")
     segment = write_lines(wh, lines, files, idle)
     per_part = spark.createDataFrame([], "part_id bigint, lines_written bigint, lines_quarantined bigint")
     if segment.written + segment.quarantined:

@@ -38,6 +38,7 @@ PARTS_TABLE = "parts"
 SALES_TABLE = "sales"
 LOADED = "loaded"
 QUARANTINED = "quarantined"
+REPAIRED = "repaired"
 
 MANIFEST = StructType(
     [
@@ -108,18 +109,25 @@ def loaded_batches(wh: Warehouse) -> DataFrame:
 
 
 def dated_sales(wh: Warehouse) -> DataFrame:
-    """All loaded sale rows with ``sale_month``, the first of the month, by which they are laid out."""
-    found = wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={LOADED}")
+    """All loaded and repaired sale rows with ``sale_month``, the first of the month, by which they are laid out."""
+    found = wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={LOADED}", f"status={REPAIRED}")
     return found.select(*SALES_COLUMNS, "sale_month")
 
 
 def stored_sales(wh: Warehouse) -> DataFrame:
-    """All loaded sale rows of committed segments."""
+    """All loaded and repaired sale rows of committed segments."""
     return dated_sales(wh).select(*SALES_COLUMNS)
 
 
+def repaired_keys(wh: Warehouse) -> DataFrame:
+    """(batch_id, line_no) of the sale lines that were repaired."""
+    return wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={REPAIRED}").select("batch_id", "line_no")
+
+
 def stored_quarantine(wh: Warehouse) -> DataFrame:
-    return wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={QUARANTINED}").select(*QUARANTINE_COLUMNS)
+    """Matched lines that could not be loaded and were not repaired since."""
+    lines = wh.read_segments(SALES_TABLE, "lines", LINE_FIELDS, f"status={QUARANTINED}").select(*QUARANTINE_COLUMNS)
+    return lines.join(repaired_keys(wh), ["batch_id", "line_no"], "left_anti").select(*QUARANTINE_COLUMNS)
 
 
 def _segment_lines(resolved: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULTS, PolicyParams
 from stockwise.operators import budget as budgets
-from stockwise.operators import distribution, stock
+from stockwise.operators import distribution, replay, stock
 from stockwise.operators.ingest import conform_parts
 from stockwise.operators.leadtime import lead_time_history
 from stockwise.operators.matching import similar_descriptions
@@ -31,6 +31,20 @@ def _known_policy(star: Star, day: dt.date, params: PolicyParams = DEFAULTS) ->
     return policy_columns(window, star.parts, params)
 
 
+def _trial_days(star: Star, cutoff: dt.date | str | None, last_day: dt.date | str | None) -> tuple[dt.date, dt.date]:
+    """First and last day on which a policy is tried out, by default the 181 days up to the newest night."""
+    last = resolve_as_of(star.nights, last_day)
+    return resolve_as_of(star.nights, cutoff) if cutoff else last - dt.timedelta(days=180), last
+
+
+def _points_before(star: Star, first: dt.date, params: PolicyParams) -> DataFrame:
+    """Reorder point and lead time of parts, as known before a day; parts delivered at once are left out."""
+    lead = effective_lead_time(F.col("lead_time_days"), params.default_lead_time)
+    leads = star.parts.select("part_id", "part_code", lead.alias("lead_time_days")).where("lead_time_days >= 1")
+    known = round_policy(_known_policy(star, first - dt.timedelta(days=1), params)).select("part_id", "reorder_point")
+    return known.join(leads, "part_id")
+
+
 def reorder_suggestions(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     """What to order today, in whole supplier packs, for each part below its reorder point."""
     star = star_of(spark, source)
@@ -100,12 +114,32 @@ def reorder_point_coverage(
     Defaults: the half year (181 days) up to the newest nightly file.
     """
     star = star_of(spark, source)
-    last = resolve_as_of(star.nights, last_day)
-    first = resolve_as_of(star.nights, cutoff) if cutoff else last - dt.timedelta(days=180)
-    lead = effective_lead_time(F.col("lead_time_days"), params.default_lead_time)
-    leads = star.parts.select("part_id", "part_code", lead.alias("lead_time_days")).where("lead_time_days >= 1")
-    known = round_policy(_known_policy(star, first - dt.timedelta(days=1), params)).select("part_id", "reorder_point")
-    return stock.reorder_point_coverage(known.join(leads, "part_id").checkpoint(), star.sales, first, last)
+    first, last = _trial_days(star, cutoff, last_day)
+    return stock.reorder_point_coverage(_points_before(star, first, params).checkpoint(), star.sales, first, last)
+
+
+def policy_replay(
+    spark: SparkSession,
+    source: str,
+    cutoff: dt.date | str | None = None,
+    last_day: dt.date | str | None = None,
+    params: PolicyParams = DEFAULTS,
+) -> DataFrame:
+    """What the policy known before ``cutoff`` would have lost, ordered and kept on the shelf after it.
+
+    Defaults: the half year (181 days) up to the newest nightly file.
+    """
+    star = star_of(spark, source)
+    first, last = _trial_days(star, cutoff, last_day)
+    held = stock.stock_on(read_table(spark, source, "stock_levels"), first - dt.timedelta(days=1))
+    return replay.replay_policy(_points_before(star, first, params), held, star.sales, first, last)
+
+
+def stock_discrepancies(spark: SparkSession, source: str) -> DataFrame:
+    """Where units vanish or turn up: stock counts that earlier counts, receipts and sales don't explain."""
+    star = star_of(spark, source)
+    levels, receipts = read_table(spark, source, "stock_levels"), read_table(spark, source, "purchase_receipts")
+    return stock.stock_discrepancies(levels, receipts, star.sales, star.parts)
 
 
 def supplier_lead_time_reliability(spark: SparkSession, source: str) -> DataFrame:

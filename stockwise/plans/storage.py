@@ -104,9 +104,10 @@ class Warehouse:
     def new_segment(self) -> str:
         return self.new_name("")
 
-    def read_segments(self, table: str, part: str, schema: StructType, folder: str = "") -> DataFrame:
-        """A part of all committed segments, or one partition ``folder`` of it, read as one scan."""
-        paths = [f"{self.segment_path(table, part, s)}/{folder}".rstrip("/") for s in self.segments(table)]
+    def read_segments(self, table: str, part: str, schema: StructType, *folders: str) -> DataFrame:
+        """A part of all committed segments, or some partition ``folders`` of it, read as one scan."""
+        segments = [self.segment_path(table, part, s) for s in self.segments(table)]
+        paths = [f"{s}/{folder}".rstrip("/") for s in segments for folder in folders or [""]]
         paths = [p for p in paths if self.exists(p)]
         if not paths:
             return self._empty(schema)
