@@ -151,6 +151,19 @@ def _segment_lines(resolved: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_new_nights(sale_export: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of nightly files that aren't among the ``loaded`` ones.
+
+    The new files are found from their numbers alone. The scan of all other columns is then held
+    to the span from the first new number to the last, so it skips the history before them.
+    """
+    # One row per nightly file ever loaded: bounded by the number of nights, not by lines.
+    known = F.broadcast(loaded.select("batch_id"))
+    new = sale_export.select("batch_id").join(known, "batch_id", "left_anti")
+    first, last = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return sale_export.where(F.col("batch_id").between(first, last)).join(known, "batch_id", "left_anti")
+
+
 @dataclass(frozen=True)
 class SegmentResult:
     manifest: DataFrame
@@ -168,8 +181,7 @@ def write_sales_segment(
     line refuses the whole load before anything is written.
     """
     loaded = loaded_batches(wh)
-    # One row per nightly file ever loaded: bounded by the number of nights, not by lines.
-    pending = sale_export.join(F.broadcast(loaded.select("batch_id")), "batch_id", "left_anti")
+    pending = lines_of_new_nights(sale_export, loaded)
     files = number_files(pending, after=loaded.agg(F.max("file_no")).first()[0] or 0).checkpoint()
     if strict:
         resolved = resolve_lines(distinct_lines(pending), parts, date_format=date_format)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
 from stockwise.operators.window import recent_sales
+from stockwise.plans.loads import lines_of_new_nights
 from tests import builders
 
 
@@ -37,3 +38,18 @@ def test_running_totals_are_split_into_buckets_at_every_size(spark):
     ranked = ordered_running_sum(df, "total_value", "part_id")
     assert "hashpartitioning(_bucket" in _plan(ranked)
 
+
+def test_a_nightly_load_scans_only_new_nights(spark, tmp_path):
+    path = str(tmp_path / "sale_export")
+    rows = [(night, "2026-06-01", 1, "P1", "2026-06-01", "2", "10.00", None) for night in (3, 4, 7, 8, 9)]
+    builders.sale_export(spark, rows).write.parquet(path)
+    export = spark.read.parquet(path)
+
+    def new_after(*nights):
+        return lines_of_new_nights(export, spark.createDataFrame([(n,) for n in nights], "batch_id bigint"))
+
+    found = new_after(3, 4, 8)
+    assert sorted(r.batch_id for r in found.collect()) == [7, 9]
+    assert "GreaterThanOrEqual(batch_id,7), LessThanOrEqual(batch_id,9)" in _plan(found)
+    assert new_after(3, 4, 7, 8, 9).count() == 0
+    assert new_after().count() == 5
