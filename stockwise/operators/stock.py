@@ -299,28 +299,23 @@ def reorder_point_coverage(policy: DataFrame, sales: DataFrame, first: dt.date,
 def supplier_reliability(receipts: DataFrame, notices: DataFrame, parts: DataFrame) -> DataFrame:
     """Observed delivery times per supplier beside those quoted when the parts were ordered.
 
-    A receipt's quote is the part's last notice up to the start of its order day; notices and
-    receipts of a part are put in one order of time to find it.
+    A receipt's quote is the part's last notice up to the start of its order day. It is looked up
+    once per part and order day, among the last notices of each day, so no task gets more rows of
+    a part than there are days.
     """
     kept = receipts.dropDuplicates(["receipt_id"]).where(F.col("recebido_em") >= F.col("pedido_em"))
-    observed = F.datediff("recebido_em", "pedido_em").alias("observed")
-    orders = kept.select(
-        "codigo", F.col("pedido_em").cast("timestamp_ntz").alias("at"), F.lit(None).cast("int").alias("lead"), observed, "fornecedor"
+    ordered = kept.select("codigo", F.col("pedido_em").alias("day")).distinct()
+    # The first day whose start isn't before the notice.
+    holds_from = F.date_add(F.to_date(F.col("informed_at") - F.expr("INTERVAL 1 MICROSECOND")), 1)
+    quotes = applicable_notices(notices, parts).groupBy("codigo", holds_from.alias("day")).agg(
+        F.max(F.struct("informed_at", "notice_id", "prazo_dias")).alias("last")
     )
-    quotes = applicable_notices(notices, parts).groupBy("codigo", "informed_at").agg(
-        F.max(F.struct("notice_id", "prazo_dias")).alias("last")
+    in_order = Window.partitionBy("codigo").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = ordered.join(quotes, ["codigo", "day"], "full").select(
+        "codigo", F.col("day").alias("pedido_em"), F.last("last.prazo_dias", ignorenulls=True).over(in_order).cast("int").alias("quoted")
     )
-    quotes = quotes.select(
-        "codigo",
-        F.col("informed_at").cast("timestamp_ntz").alias("at"),
-        F.col("last.prazo_dias").cast("int").alias("lead"),
-        F.lit(None).cast("int").alias("observed"),
-        F.lit(None).cast("string").alias("fornecedor"),
-    )
-    in_order = Window.partitionBy("codigo").orderBy("at", F.col("observed").isNotNull())
-    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    quoted = F.last("lead", ignorenulls=True).over(upto)
-    rows = orders.unionByName(quotes).withColumn("quoted", quoted).where(F.col("observed").isNotNull())
+    observed = F.datediff("recebido_em", "pedido_em").alias("observed")
+    rows = kept.select("codigo", "pedido_em", "fornecedor", observed).join(days, ["codigo", "pedido_em"], "left")
     with_quote = F.col("quoted").isNotNull()
     late = F.when(with_quote, (F.col("observed") > F.col("quoted")).cast("double"))
     per_supplier = rows.groupBy("fornecedor").agg(
