@@ -131,7 +131,8 @@ def language_of(models: Models, text: str | Column) -> Column:
         return pd.DataFrame({"lang": np.array([*models.languages, UNKNOWN], object)[best], "score": score})
 
     text = F.col(text) if isinstance(text, str) else text
-    return run(F.when(has_letter(text), text))
+    # Spark repeats deterministic functions for a filter on their result; one call a text is enough.
+    return run.asNondeterministic()(F.when(has_letter(text), text))
 
 
 def identify(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
