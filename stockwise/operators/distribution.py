@@ -23,6 +23,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Longest table of all totals that is filled; totals spread wider are kept as a list.
 TABLE = 1 << 21
+#: Most pairs of totals that are added up at once when a list is extended.
+PAIRS = 1 << 22
+#: Totals that are worked out at once when there are too many for a table or a list.
+STRETCH = 1 << 20
 #: Chances that a list of totals may lose altogether each time it is extended.
 NEGLIGIBLE = 1e-14
 
@@ -64,6 +68,59 @@ def total_of_days(quantities: np.ndarray, chances: np.ndarray, days: int) -> tup
     return total
 
 
+def _wide_coverage(quantities: np.ndarray, chances: np.ndarray, days: int, limit: float | None, target: float) -> tuple[float | None, int]:
+    """``coverage_of_days`` for any number of totals, in the memory of a few stretches of them.
+
+    The transform of all totals is taken a stretch of frequencies at a time. A first pass gives the
+    chance of every stretch of totals, a second the single totals of the two stretches asked for.
+    """
+    low = int(quantities.min())
+    step = math.gcd(*(quantities - low).tolist()) or 1
+    places = [int(q) // step for q in quantities - low]
+    last = max(places) * days
+    stretches = last // STRETCH + 1
+    size = stretches * STRETCH
+    spots, within = np.array([p % STRETCH for p in places]), np.arange(STRETCH)
+
+    def frequencies() -> Iterator[np.ndarray]:
+        # The other half mirrors these, as chances are real numbers.
+        for r in range(stretches // 2 + 1):
+            turned = chances * np.exp(-2j * np.pi * np.array([p * r % size / size for p in places]))
+            one = np.bincount(spots, turned.real, STRETCH) + 1j * np.bincount(spots, turned.imag, STRETCH)
+            yield np.fft.ifft(np.fft.fft(one) ** days) * np.exp(2j * np.pi * (within * r / size))
+
+    upto = np.cumsum(np.fft.irfft([f.sum() for f in frequencies()], stretches)) if stretches > 1 else np.ones(1)
+    top = min(int(np.searchsorted(upto, target)), stretches - 1)
+    place = None if limit is None else math.floor((limit - low * days) / step)
+    inside = place is not None and 0 <= place < last
+    single = {n: np.zeros(STRETCH) for n in {top, place // STRETCH if inside else top}}
+    for r, found in enumerate(frequencies()):
+        mirrored = 1 if r in (0, stretches / 2) else 2
+        for n, table in single.items():
+            table += mirrored / stretches * (found * np.exp(2j * np.pi * (n * r % stretches / stretches))).real
+    sums = {n: np.cumsum(table) + (upto[n - 1] if n else 0.0) for n, table in single.items()}
+    exact = low * days + step * min(top * STRETCH + int(np.searchsorted(sums[top], target)), last)
+    if inside:
+        return min(1.0, max(0.0, float(sums[place // STRETCH][place % STRETCH]))), exact
+    return None if place is None else float(place >= last), exact
+
+
+def coverage_of_days(quantities: np.ndarray, chances: np.ndarray, days: int, limit: float | None, target: float) -> tuple[float | None, int]:
+    """The chance that ``days`` independent draws add up to ``limit`` at most, and the least total
+    that they don't exceed with a chance of ``target``."""
+    half = (days + 1) // 2
+    wide = int(quantities.max() - quantities.min()) // (math.gcd(*(quantities - quantities.min()).tolist()) or 1) * days >= TABLE
+    if wide and math.comb(len(quantities) + half - 1, half) ** 2 > PAIRS:
+        return _wide_coverage(quantities, chances, days, limit, target)
+    totals, chances = total_of_days(quantities, chances, days)
+    upto = np.cumsum(chances)
+    exact = int(totals[min(int(np.searchsorted(upto, target)), len(totals) - 1)])
+    if limit is None:
+        return None, exact
+    below = int(np.searchsorted(totals, limit, side="right"))
+    return min(1.0, float(upto[below - 1])) if below else 0.0, exact
+
+
 def lead_time_demand(points: DataFrame, sales: DataFrame, service: float = 0.95) -> DataFrame:
     """How well each reorder point covers the demand of a lead time, and the least one that does.
 
@@ -76,22 +133,18 @@ def lead_time_demand(points: DataFrame, sales: DataFrame, service: float = 0.95)
     histogram = counted.groupBy("part_id").agg(F.collect_list(F.struct("hundredths", "days")).alias("sold"))
 
     @F.pandas_udf("coverage double, exact bigint")
-    def cover(sold: pd.Series, lead: pd.Series, point: pd.Series) -> pd.DataFrame:
+    def cover(sold: pd.Series, on_days: pd.Series, lead: pd.Series, point: pd.Series) -> pd.DataFrame:
         rows = []
-        for entries, length, limit in zip(sold, lead, point):
-            table = {0: days - sum(x["days"] for x in entries)}
-            for x in entries:
-                table[x["hundredths"]] = table.get(x["hundredths"], 0) + x["days"]
-            table = {q: n for q, n in table.items() if n}
-            totals, chances = total_of_days(np.array(list(table)), np.array(list(table.values())) / days, int(length))
-            upto = np.cumsum(chances)
-            below = int(np.searchsorted(totals, limit, side="right")) if pd.notna(limit) else None
-            exact = totals[min(int(np.searchsorted(upto, service - 1e-9)), len(totals) - 1)]
-            rows.append((None if below is None else min(1.0, float(upto[below - 1])) if below else 0.0, int(exact)))
+        for hundredths, counts, length, limit in zip(sold, on_days, lead, point):
+            quantities, place = np.unique(np.append(hundredths, 0), return_inverse=True)
+            chances = np.bincount(place, np.append(counts, days - counts.sum())) / days
+            drawn = chances > 0
+            limit = float(limit) if pd.notna(limit) else None
+            rows.append(coverage_of_days(quantities[drawn], chances[drawn], int(length), limit, service - 1e-9))
         return pd.DataFrame(rows, columns=["coverage", "exact"])
 
     limit = (F.col("reorder_point") * 100).cast("double")
-    found = points.join(histogram, "part_id").withColumn("found", cover("sold", "lead_time_days", limit))
+    found = points.join(histogram, "part_id").withColumn("found", cover("sold.hundredths", "sold.days", "lead_time_days", limit))
     exact = (F.col("found.exact").cast("decimal(22,0)") / 100).cast("decimal(22,2)")
     return found.select("part_code", "lead_time_days", "reorder_point", "found.coverage", exact.alias("exact_reorder_point"))
 

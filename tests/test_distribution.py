@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from decimal import Decimal
 from fractions import Fraction
 from itertools import product
@@ -52,6 +53,25 @@ def test_both_ways_of_summing_days_agree(monkeypatch):
     assert all(table[t] == pytest.approx(c, abs=1e-12) for t, c in zip(totals, listed))
 
 
+def test_very_many_totals_need_little_memory(monkeypatch):
+    draw = random.Random(3)
+    quantities = np.array(sorted({0, *(draw.randrange(1, 900_000) for _ in range(300))}))
+    chances = np.array([draw.random() for _ in quantities])
+    chances /= chances.sum()
+    monkeypatch.setattr(distribution, "TABLE", 1 << 23)
+    limits = [None, -1, 2_500_000.5, 7 * int(quantities.max())]
+    tables = [distribution.coverage_of_days(quantities, chances, 7, x, 0.95) for x in limits]
+    monkeypatch.setattr(distribution, "TABLE", 1 << 21)
+    for stretch in (1 << 20, 3 << 18):
+        monkeypatch.setattr(distribution, "STRETCH", stretch)
+        tracemalloc.start()
+        found = [distribution.coverage_of_days(quantities, chances, 7, x, 0.95) for x in limits]
+        assert tracemalloc.get_traced_memory()[1] < 200_000_000
+        tracemalloc.stop()
+        for (coverage, exact), (expected, total) in zip(found, tables):
+            assert exact == total and coverage == (None if expected is None else pytest.approx(expected, abs=1e-12))
+
+
 def test_the_best_split_equals_a_trial_of_all():
     draw = random.Random(1)
     for _ in range(300):
