@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
 from stockwise.operators.window import recent_sales
@@ -53,3 +54,16 @@ def test_a_nightly_load_scans_only_new_nights(spark, tmp_path):
     assert "GreaterThanOrEqual(batch_id,7), LessThanOrEqual(batch_id,9)" in _plan(found)
     assert new_after(3, 4, 7, 8, 9).count() == 0
     assert new_after().count() == 5
+
+
+def test_only_files_delivered_twice_are_shuffled(spark):
+    def line(night, number, code="P1"):
+        return night, "2026-06-01", number, code, "2026-06-01", "2", "10.00", None
+
+    rows = [line(1, n) for n in (-1, 0, 1, 63, 64, 65, 500)] + [line(2, n) for n in (1, 1, 2, 3)]
+    rows += [line(3, 7, "P1"), line(3, 7, "P2"), line(3, 71), line(None, 1), line(None, 1), line(4, None), line(4, None)]
+    export = builders.sale_export(spark, rows)
+    found = distinct_lines(export)
+    assert sorted(map(str, found.collect())) == sorted(map(str, export.select(*LINE_COLUMNS).distinct().collect()))
+    plan = _plan(distinct_lines(export))
+    assert plan.index("Union") < plan.index("hashpartitioning(batch_id")
