@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.operators.quality import unmatched_lines
+from stockwise.operators.quality import unmatched_sales
 
 
 def _shortened(text: Column) -> Column:
@@ -30,8 +30,7 @@ def code_typo_matches(lines: DataFrame, part_export: DataFrame) -> DataFrame:
     with one error between them become equal when at most one character is taken out of each,
     so shortened codes are joined, and where the characters stood tells the error.
     """
-    unmatched = unmatched_lines(lines, part_export).where(F.col("codigo_peca").isNotNull())
-    typed = unmatched.groupBy("codigo_peca").agg(F.count(F.lit(1)).alias("lines"))
+    typed = unmatched_sales(lines, part_export).where(F.col("codigo_peca").isNotNull())
     codes = part_export.select(F.col("codigo").alias("part_code")).where("part_code IS NOT NULL").distinct()
     typed = typed.select("codigo_peca", "lines", F.inline(_shortened(F.col("codigo_peca"))))
     codes = codes.select("part_code", F.inline(_shortened(F.col("part_code")))).select(

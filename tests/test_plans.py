@@ -8,6 +8,7 @@ from decimal import Decimal
 from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
+from stockwise.operators.quality import unmatched_sales
 from stockwise.operators.window import recent_sales
 from stockwise.plans.loads import lines_of_new_nights
 from tests import builders
@@ -67,3 +68,9 @@ def test_only_files_delivered_twice_are_shuffled(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, export.select(*LINE_COLUMNS).distinct().collect()))
     plan = _plan(distinct_lines(export))
     assert plan.index("Union") < plan.index("hashpartitioning(batch_id")
+
+
+def test_lines_are_counted_per_code_before_codes_are_compared(spark):
+    export = builders.sale_export(spark, [(1, "2026-06-01", n, "P9", "2026-06-01", "2", "10.00", None) for n in range(3)])
+    plan = _plan(unmatched_sales(export, spark.createDataFrame([("P1",)], "codigo string")))
+    assert plan.index("LeftAnti") < plan.index("count(1)")
