@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
 from stockwise.operators.quality import unmatched_sales
+from stockwise.operators.sales import work_order_summary
 from stockwise.operators.window import recent_sales
 from stockwise.plans.loads import lines_of_new_nights
 from tests import builders
@@ -74,3 +77,8 @@ def test_lines_are_counted_per_code_before_codes_are_compared(spark):
     export = builders.sale_export(spark, [(1, "2026-06-01", n, "P9", "2026-06-01", "2", "10.00", None) for n in range(3)])
     plan = _plan(unmatched_sales(export, spark.createDataFrame([("P1",)], "codigo string")))
     assert plan.index("LeftAnti") < plan.index("count(1)")
+
+
+def test_work_orders_are_shuffled_once(spark):
+    sales = builders.sales(spark, [(1, "2026-06-18", 1, 1)]).withColumn("order_ref", F.concat(F.lit("OS-"), "part_id"))
+    assert _plan(work_order_summary(sales.repartition(3))).count("hashpartitioning(order_ref") == 1
