@@ -135,25 +135,34 @@ def stockout_days(sales: DataFrame, parts: DataFrame, levels: DataFrame) -> Data
     return days.join(sold, ["part_id", "day"], "left_anti")
 
 
-def substitute_sales(similar: DataFrame, sales: DataFrame, parts: DataFrame, levels: DataFrame) -> DataFrame:
-    """Each pair of similar parts with what the second sold while the first was out of stock, and otherwise."""
-    out = stockout_days(sales, parts, levels).join(similar.select("part_id").distinct(), "part_id", "left_semi").checkpoint()
-    daily = sales.groupBy(F.col("part_id").alias("other_id"), F.col("sale_date").alias("day")).agg(F.sum("quantity").alias("quantity"))
-    beside = similar.select("part_id", "other_id").join(daily, "other_id").join(out.withColumn("is_out", F.lit(True)), ["part_id", "day"], "left")
-    during = F.col("is_out").isNotNull()
-    sold = beside.groupBy("part_id", "other_id").agg(
-        F.sum(F.when(during, F.col("quantity"))).alias("sold_during"), F.sum(F.when(~during, F.col("quantity"))).alias("sold_otherwise")
-    )
-    days = out.groupBy("part_id").agg(F.count(F.lit(1)).cast("int").alias("stockout_days"))
-    codes = parts.select("part_id", "part_code")
-    others = parts.select(F.col("part_id").alias("other_id"), F.col("part_code").alias("substitute_code"))
-    found = similar.join(sold, ["part_id", "other_id"], "left").join(days, "part_id", "left").join(codes, "part_id").join(others, "other_id")
+def substitute_sales(similar: DataFrame, daily: DataFrame, parts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each pair of similar parts with what the second sold while the first was out of stock, and otherwise.
+
+    ``daily`` has one row per part and day with a sale. Days without stock are brought down to a few
+    stretches per part, so a pair is one row throughout, never one per day.
+    """
+    money = "decimal(22,2)"
+    in_order = Window.partitionBy("part_id").orderBy("day")
+    days = stockout_days(daily, parts, levels).withColumn("run", F.date_sub("day", F.row_number().over(in_order)))
+    stretches = days.groupBy("part_id", "run").agg(F.min("day").alias("start"), F.max("day").alias("end"), F.count(F.lit(1)).alias("days"))
+    out = stretches.groupBy("part_id").agg(
+        F.sum("days").cast("int").alias("stockout_days"), F.collect_list(F.struct("start", "end")).alias("out")
+    )
+    sold = daily.groupBy("part_id").agg(
+        F.sum("quantity").cast(money).alias("total"), F.collect_list(F.struct("sale_date", F.col("quantity").cast(money).alias("quantity"))).alias("sold")
+    )
+    first = parts.select("part_id", "part_code").join(out, "part_id", "left")
+    second = parts.select("part_id", F.col("part_code").alias("substitute_code")).join(sold, "part_id", "left").withColumnRenamed("part_id", "other_id")
+    while_out = F.filter("sold", lambda s: F.exists("out", lambda o: s["sale_date"].between(o["start"], o["end"])))
+    during = F.aggregate(while_out, F.lit(0).cast(money), lambda total, s: (total + s["quantity"]).cast(money))
+    found = similar.join(first, "part_id").join(second, "other_id").withColumn("sold_during", F.coalesce(during, F.lit(0).cast(money)))
     return found.select(
         "part_code",
         "substitute_code",
         "similarity",
         F.coalesce("stockout_days", F.lit(0)).alias("stockout_days"),
-        *[F.coalesce(c, F.lit(0)).cast("decimal(22,2)").alias(c) for c in ("sold_during", "sold_otherwise")],
+        "sold_during",
+        (F.coalesce("total", F.lit(0)) - F.col("sold_during")).cast(money).alias("sold_otherwise"),
     )
 
 

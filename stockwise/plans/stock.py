@@ -155,9 +155,10 @@ def substitute_parts(
     """Parts with nearly the same description, and what one sold while the other was out of stock."""
     star = star_of(spark, source)
     day = resolve_as_of(star.nights, as_of)
-    window = sales_up_to(recent_sales(star.sales, day, window_days), day).select("part_id", "sale_date", "quantity").checkpoint()
-    similar = similar_descriptions(star.parts, percent).checkpoint()
-    return stock.substitute_sales(similar, window, star.parts, read_table(spark, source, "stock_levels"))
+    window = sales_up_to(recent_sales(star.sales, day, window_days), day)
+    daily = window.groupBy("part_id", "sale_date").agg(F.sum("quantity").alias("quantity")).checkpoint()
+    similar = similar_descriptions(star.parts, percent)
+    return stock.substitute_sales(similar, daily, star.parts, read_table(spark, source, "stock_levels"))
 
 
 def lead_time_demand(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
 from stockwise.operators.quality import unmatched_sales
 from stockwise.operators.sales import work_order_summary
+from stockwise.operators.stock import substitute_sales
 from stockwise.operators.window import recent_sales
 from stockwise.plans.loads import lines_of_new_nights
 from tests import builders
@@ -82,3 +84,16 @@ def test_lines_are_counted_per_code_before_codes_are_compared(spark):
 def test_work_orders_are_shuffled_once(spark):
     sales = builders.sales(spark, [(1, "2026-06-18", 1, 1)]).withColumn("order_ref", F.concat(F.lit("OS-"), "part_id"))
     assert _plan(work_order_summary(sales.repartition(3))).count("hashpartitioning(order_ref") == 1
+
+
+def test_a_pair_of_substitutes_is_one_row_whatever_the_days(spark):
+    daily = builders.sales(spark, [(2, f"2026-06-{d:02}", d, 1) for d in (1, 3, 4, 9)] + [(1, "2026-06-04", 1, 1)])
+    levels = spark.createDataFrame(
+        [(1, "P1", dt.date(2026, 6, 3), 0.0), (2, "P1", dt.date(2026, 6, 5), 4.0), (3, "P1", dt.date(2026, 6, 9), 0.0), (4, "P1", dt.date(2026, 6, 10), 0.0)],
+        "level_id bigint, codigo string, data date, saldo double",
+    )
+    similar = spark.createDataFrame([(1, 2, 0.9), (2, 1, 0.9)], "part_id bigint, other_id bigint, similarity double")
+    found = substitute_sales(similar, daily, builders.parts(spark, {1: None, 2: None}), levels)
+    assert len(re.findall(r"ExistingRDD\[[^]]*similarity", _plan(found))) == 1
+    rows = {r.part_code: (r.stockout_days, r.sold_during, r.sold_otherwise) for r in found.collect()}
+    assert rows == {"P1": (2, 12, 5), "P2": (0, 0, 1)}
