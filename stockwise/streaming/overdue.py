@@ -3,8 +3,9 @@
 Stock counts and deliveries are two streams that meet per part. A count at which a part becomes low
 opens a wait until its lead time is over. A delivery in that time, or a count at which the part is no
 longer low, ends it. Deliveries may come late and in any order, so Spark keeps the waits that are still
-open and the days of all deliveries as the part's state, and each change of a wait is written out; the
-last one counts.
+open and the days of all deliveries as state, and each change of a wait is written out; the last one
+counts. Parts are dealt into groups that are followed together, because a call for each part costs far
+more than its few events.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from stockwise.streaming.alerts import STOCK_LEVELS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECEIPTS = "receipt_id bigint, codigo string, fornecedor string, pedido_em date, recebido_em date, quantidade double"
+#: Groups that parts are dealt into. A checkpoint holds its state by group, so this number stays.
+PART_GROUPS = 4096
 CHANGES = "level_id bigint, part_code string, counted_on date, due_on date, on_hand double, is_open boolean"
 
 
@@ -45,12 +48,10 @@ def _events(counts: DataFrame, receipts: DataFrame, points: DataFrame, leads: Da
     return counted.unionByName(arrived)
 
 
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Open and end the waits of one part; days are numbers in the state."""
-    was_low, waits, arrived = json.loads(state.get[0]) if state.exists else (False, [], [])
-    rows = pd.concat(batches)
-    delivered = rows["level_id"].isna()
-    new = sorted({d.toordinal() for d in rows["day"][delivered]} - set(arrived))
+def _follow_part(kept: tuple[bool, list, list], counts: list[tuple], delivered: set[int]) -> tuple[tuple, list[tuple]]:
+    """What to keep of a part after its new counts and deliveries, and the last change of each wait."""
+    was_low, waits, arrived = kept
+    new = delivered.difference(arrived)
     changes = []
 
     def end(ended) -> list:
@@ -58,24 +59,38 @@ def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         return [w for w in waits if not ended(w)]
 
     waits = end(lambda w: any(w[1] < day <= w[2] for day in new))
-    arrived += new
-    for row in rows[~delivered].sort_values("level_id").itertuples():
-        day = row.day.toordinal()
-        if not row.low:
+    arrived = [*arrived, *sorted(new)]
+    for level_id, day, due_on, saldo, low in sorted(counts):
+        if not low:
             waits = end(lambda w: day <= w[2])
         elif not was_low:
-            wait = [int(row.level_id), day, row.due_on.toordinal(), row.saldo]
-            if not any(wait[1] < day <= wait[2] for day in arrived):
+            wait = [level_id, day, due_on, saldo]
+            if not any(day < other <= due_on for other in arrived):
                 waits.append(wait)
                 changes.append((*wait, True))
-        was_low = bool(row.low)
-    state.update((json.dumps((was_low, waits, arrived)),))
+        was_low = low
     # A wait that opens and ends in one batch is written once, as it is in the end.
-    last = {c[0]: c for c in changes}.values()
-    yield pd.DataFrame(
-        [(c[0], key[0], dt.date.fromordinal(c[1]), dt.date.fromordinal(c[2]), c[3], c[4]) for c in last],
-        columns=["level_id", "part_code", "counted_on", "due_on", "on_hand", "is_open"],
-    )
+    return (was_low, waits, arrived), list({c[0]: c for c in changes}.values())
+
+
+def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Open and end the waits of a group of parts; days are numbers in the state."""
+    kept = json.loads(state.get[0]) if state.exists else {}
+    events: dict[str, tuple[list, set]] = {}
+    for rows in batches:
+        columns = [rows[c] for c in ("part_code", "level_id", "day", "due_on", "saldo", "low")]
+        for is_delivery, code, level_id, day, due_on, saldo, low in zip(rows["level_id"].isna(), *columns):
+            counts, delivered = events.setdefault(code, ([], set()))
+            if is_delivery:
+                delivered.add(day.toordinal())
+            else:
+                counts.append((int(level_id), day.toordinal(), due_on.toordinal(), saldo, bool(low)))
+    found = []
+    for code, (counts, delivered) in events.items():
+        kept[code], changes = _follow_part(kept.get(code, (False, [], [])), counts, delivered)
+        found += [(c[0], code, dt.date.fromordinal(c[1]), dt.date.fromordinal(c[2]), c[3], c[4]) for c in changes]
+    state.update((json.dumps(kept),))
+    yield pd.DataFrame(found, columns=["level_id", "part_code", "counted_on", "due_on", "on_hand", "is_open"])
 
 
 def overdue_until_drained(
@@ -97,7 +112,8 @@ def overdue_until_drained(
     """
     source = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
     events = _events(source.schema(STOCK_LEVELS).parquet(counts_dir), source.schema(RECEIPTS).parquet(receipts_dir), points, leads)
-    changes = events.groupBy("part_code").applyInPandasWithState(_follow, CHANGES, "kept string", "update", GroupStateTimeout.NoTimeout)
+    grouped = events.withColumn("part_group", F.pmod(F.xxhash64("part_code"), F.lit(PART_GROUPS))).groupBy("part_group")
+    changes = grouped.applyInPandasWithState(_follow, CHANGES, "kept string", "update", GroupStateTimeout.NoTimeout)
     folder = f"{wh.root}/overdue"
     query = (
         changes.writeStream.outputMode("update")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 from decimal import Decimal
+from types import SimpleNamespace
+
+import pandas as pd
 
 from stockwise.plans.storage import Warehouse
 from stockwise.streaming.alerts import STOCK_LEVELS
-from stockwise.streaming.overdue import RECEIPTS, overdue_until_drained
+from stockwise.streaming.overdue import RECEIPTS, _follow, overdue_until_drained
 
 START = dt.date(2026, 1, 1)
 
@@ -69,3 +72,11 @@ def test_waits_equal_a_plain_evaluation(spark, tmp_path):
     write("receipts", delivered[1:] + delivered[:5], RECEIPTS)
     assert found != wanted and drain() == wanted
     assert drain() == wanted
+
+
+def test_parts_are_followed_together(spark):
+    rows = [("A", 1, day(0), day(5), 0.0, True), ("B", 2, day(1), day(4), 1.0, True), ("B", None, day(3), None, None, None)]
+    events = pd.DataFrame(rows, columns=["part_code", "level_id", "day", "due_on", "saldo", "low"])
+    state = SimpleNamespace(exists=False, update=lambda kept: None)
+    found = pd.concat(_follow((7,), iter([events[:1], events[1:]]), state))
+    assert list(zip(found.part_code, found.level_id, found.is_open)) == [("A", 1, True)]
