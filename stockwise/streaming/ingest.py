@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from stockwise.operators.ingest import counted_lines, number_files, resolve_lines, with_sale_ids
+from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines, number_files, resolve_lines, with_sale_ids
 from stockwise.plans.storage import Warehouse
 from stockwise.schemas import QUARANTINE_COLUMNS, SALES, SALES_COLUMNS
 
@@ -162,10 +162,10 @@ def _numbered_files(known: DataFrame | None, raw: DataFrame) -> DataFrame:
 def process_micro_batch(tables: StreamTables, parts: DataFrame, batch: DataFrame, epoch_id: int) -> None:
     """Ingest one micro-batch; safe to call again for the same epoch."""
     spark = batch.sparkSession
-    raw = batch.select(*[f.name for f in SALE_EXPORT.fields]).persist()
+    raw = batch.select(*LINE_COLUMNS).persist()
     try:
         files = _numbered_files(tables.aggregate("files", epoch_id), raw).checkpoint()
-        lines = counted_lines(raw).drop("copies")
+        lines = distinct_lines(raw)
         holders = tables.aggregate("file_epochs", epoch_id)
         if holders is not None:
             # At most one row per epoch: those that hold lines of the same nightly files.
