@@ -8,13 +8,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines
+from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines, number_files, with_sale_ids
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
 from stockwise.operators.quality import unmatched_sales
-from stockwise.operators.sales import work_order_summary
-from stockwise.operators.stock import substitute_sales
+from stockwise.operators.sales import co_sold_part_pairs, daily_revenue, work_order_summary
+from stockwise.operators.stock import stock_discrepancies, substitute_sales
 from stockwise.operators.window import recent_sales
+from stockwise.plans.legacy import in_file_order
 from stockwise.plans.loads import lines_of_new_nights
 from tests import builders
 
@@ -97,3 +98,10 @@ def test_a_pair_of_substitutes_is_one_row_whatever_the_days(spark):
     assert len(re.findall(r"ExistingRDD\[[^]]*similarity", _plan(found))) == 1
     rows = {r.part_code: (r.stockout_days, r.sold_during, r.sold_otherwise) for r in found.collect()}
     assert rows == {"P1": (2, 12, 5), "P2": (0, 0, 1)}
+
+
+def test_lines_stay_in_place_when_they_get_ids(spark):
+    export = builders.sale_export(spark, [(1, "2026-06-01", n, "P1", "2026-06-01", "2", "10.00", None) for n in range(3)])
+    files = number_files(export).checkpoint()
+    plan = _plan(with_sale_ids(export.repartition(3), files).hint("merge"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
