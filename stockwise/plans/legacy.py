@@ -48,14 +48,15 @@ def in_file_order(lines: DataFrame) -> DataFrame:
     """Add ``_file`` (its path) and ``_line``, the row's number within the file from 1.
 
     Tasks read stretches of files. Counting the rows of each stretch tells where it starts, so
-    large files can be split. The rows are checkpointed, because the numbers follow the tasks.
+    large files can be split. The rows are checkpointed, because the numbers follow the tasks; what is
+    counted per stretch is small and goes to the rows.
     """
     stretch = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
     placed = lines.select("*", *stretch, F.monotonically_increasing_id().alias("_row")).checkpoint()
     counts = placed.groupBy("_file", "_start").agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("rows"))
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first") + 1
-    numbered = placed.join(counts.select("_file", "_start", shift.alias("_shift")), ["_file", "_start"])
+    numbered = placed.join(F.broadcast(counts.select("_file", "_start", shift.alias("_shift"))), ["_file", "_start"])
     return numbered.withColumn("_line", F.col("_row") + F.col("_shift")).drop("_start", "_row", "_shift")
 
 
@@ -107,9 +108,9 @@ def load_csv_files(
         load_parts_frame(wh, new)
     lines = in_file_order(read_headered_csv(spark, sales_path, line_breaks=line_breaks))
     batches = file_digests(lines).withColumnRenamed("digest", "batch_id")
-    sales = _renamed(lines, sale_columns, SALE_FIELDS, SALE_RAW_FIELDS).join(batches, "_file")
+    sales = _renamed(lines, sale_columns, SALE_FIELDS, SALE_RAW_FIELDS).join(F.broadcast(batches), "_file")
     sale_export = sales.withColumn("line_no", F.col("_line").cast("int")).withColumn("export_date", F.lit(None).cast("date"))
-    write_sales_segment(wh, sale_export.checkpoint(), stored_parts(wh), date_format=date_format)
+    write_sales_segment(wh, sale_export, stored_parts(wh), date_format=date_format)
     return parts_with_sales(stored_parts(wh), stored_sales(wh))
 
 

@@ -105,3 +105,10 @@ def test_lines_stay_in_place_when_they_get_ids(spark):
     files = number_files(export).checkpoint()
     plan = _plan(with_sale_ids(export.repartition(3), files).hint("merge"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_of_csv_files_stay_in_place_when_they_are_numbered(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.range(5).selectExpr("string(id) AS code").write.csv(path)
+    plan = _plan(in_file_order(spark.read.csv(path)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
