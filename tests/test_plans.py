@@ -112,3 +112,8 @@ def test_lines_of_csv_files_stay_in_place_when_they_are_numbered(spark, tmp_path
     spark.range(5).selectExpr("string(id) AS code").write.csv(path)
     plan = _plan(in_file_order(spark.read.csv(path)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sales_per_day_are_dealt_out_before_they_are_summed_up(spark):
+    plan = _plan(daily_revenue(builders.sales(spark, [(1, "2026-06-18", 1, 1)])))
+    assert plan.count("REPARTITION_BY_NUM") == 2
