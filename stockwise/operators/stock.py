@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockwise.functions.numeric import sample_stddev_from_moments
 from stockwise.operators.leadtime import applicable_notices
+from stockwise.operators.sales import dealt_by
 
 
 def stock_on(levels: DataFrame, as_of: dt.date) -> DataFrame:
@@ -222,7 +223,8 @@ def stock_discrepancies(levels: DataFrame, receipts: DataFrame, sales: DataFrame
         F.col("codigo").alias("part_code"), F.col("data").alias("day"), *[nothing.cast("decimal(12,2)").alias(c) for c in ("received", "sold")],
         F.struct("level_id", F.col("saldo").cast("decimal(12,2)").alias("counted")).alias("last"),
     )
-    days = counts.union(arrived).union(sold).where("day IS NOT NULL").groupBy("part_code", "day").agg(
+    moves = dealt_by(counts.union(arrived).union(sold).where("day IS NOT NULL"), "part_code", "day")
+    days = moves.groupBy("part_code", "day").agg(
         F.sum("received").alias("received"), F.sum("sold").alias("sold"), F.max("last").alias("last")
     )
     by_day = Window.partitionBy("part_code").orderBy("day")

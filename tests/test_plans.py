@@ -117,3 +117,10 @@ def test_lines_of_csv_files_stay_in_place_when_they_are_numbered(spark, tmp_path
 def test_sales_per_day_are_dealt_out_before_they_are_summed_up(spark):
     plan = _plan(daily_revenue(builders.sales(spark, [(1, "2026-06-18", 1, 1)])))
     assert plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_stock_moves_are_dealt_out_before_they_are_summed_up(spark):
+    levels = spark.createDataFrame([], "level_id bigint, codigo string, data date, saldo double")
+    receipts = spark.createDataFrame([], "receipt_id bigint, codigo string, recebido_em date, quantidade double")
+    found = stock_discrepancies(levels, receipts, builders.sales(spark, [(1, "2026-06-18", 1, 1)]), builders.parts(spark, {1: None}))
+    assert "REPARTITION_BY_NUM" in _plan(found)
