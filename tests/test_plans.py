@@ -124,3 +124,8 @@ def test_stock_moves_are_dealt_out_before_they_are_summed_up(spark):
     receipts = spark.createDataFrame([], "receipt_id bigint, codigo string, recebido_em date, quantidade double")
     found = stock_discrepancies(levels, receipts, builders.sales(spark, [(1, "2026-06-18", 1, 1)]), builders.parts(spark, {1: None}))
     assert "REPARTITION_BY_NUM" in _plan(found)
+
+
+def test_parts_of_orders_are_dealt_out_before_they_are_summed_up(spark):
+    sales = builders.sales(spark, [(1, "2026-06-18", 1, 1)])
+    assert "REPARTITION_BY_NUM" in _plan(co_sold_part_pairs(sales))
