@@ -82,6 +82,14 @@ def test_lines_are_counted_per_code_before_codes_are_compared(spark):
     assert plan.index("LeftAnti") < plan.index("count(1)")
 
 
+def test_lines_are_counted_first_when_few_codes_are_expected(spark):
+    lines = [(1, "2026-06-01", n, c, "2026-06-01", "2", "10.00", None) for n, c in enumerate(["P1", "P9", "P9", None])]
+    found = unmatched_sales(builders.sale_export(spark, lines), spark.range(1).select(F.lit("P1").alias("codigo")))
+    plan = _plan(found)
+    assert plan.index("LeftAnti") < plan.index("count(1)")
+    assert {r.codigo_peca: r.lines for r in found.collect()} == {"P9": 2, None: 1}
+
+
 def test_work_orders_are_shuffled_once(spark):
     sales = builders.sales(spark, [(1, "2026-06-18", 1, 1)]).withColumn("order_ref", F.concat(F.lit("OS-"), "part_id"))
     assert _plan(work_order_summary(sales.repartition(3))).count("hashpartitioning(order_ref") == 1
