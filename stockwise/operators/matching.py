@@ -28,7 +28,9 @@ def code_typo_matches(lines: DataFrame, part_export: DataFrame) -> DataFrame:
 
     An error is a character inserted, left out or replaced, or two neighbours swapped. Two codes
     with one error between them become equal when at most one character is taken out of each,
-    so shortened codes are joined, and where the characters stood tells the error.
+    so shortened codes are joined, and where the characters stood tells the error. There are many
+    more of these than codes, so both sides are shuffled; Spark would judge them by the size of the codes
+    and send all of them to every task.
     """
     typed = unmatched_sales(lines, part_export).where(F.col("codigo_peca").isNotNull())
     codes = part_export.select(F.col("codigo").alias("part_code")).where("part_code IS NOT NULL").distinct()
@@ -40,7 +42,7 @@ def code_typo_matches(lines: DataFrame, part_export: DataFrame) -> DataFrame:
     inserted_or_left_out = (place == 0) != (code_place == 0)
     swapped = (F.abs(place - code_place) == 1) & (F.col("left_out") == F.col("code_left_out"))
     one_error = inserted_or_left_out | (place == code_place) | swapped
-    found = typed.join(codes, (F.col("rest") == F.col("code_rest")) & one_error)
+    found = typed.join(codes.hint("merge"), (F.col("rest") == F.col("code_rest")) & one_error)
     return found.select("codigo_peca", "part_code", "lines").distinct()
 
 

@@ -7,6 +7,8 @@ import unicodedata
 from collections import Counter
 from itertools import combinations, permutations
 
+from pyspark.sql import functions as F
+
 from stockwise.operators import matching, sales
 from tests import builders
 
@@ -31,6 +33,13 @@ def test_typing_errors_equal_a_comparison_of_all_codes(spark):
     assert len(found) == len(expected) > 100 and set(map(tuple, found)) == expected
 
 
+def test_shortened_codes_are_not_sent_to_every_task(spark):
+    parts = spark.range(1).select(F.lit("P1").alias("codigo"))
+    lines = builders.sale_export(spark, [(1, "2026-01-01", 1, "P2", None, None, None, None)])
+    plan = matching.code_typo_matches(lines, parts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [rest#" in plan
+
+
 def test_similar_descriptions_equal_a_comparison_of_all_parts(spark):
     draw = random.Random(2)
     words = [f"w{i}" for i in range(30)]
