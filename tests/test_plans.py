@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from stockwise.functions.parsing import iso_date
 from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines, number_files, with_sale_ids
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
@@ -137,3 +138,11 @@ def test_stock_moves_are_dealt_out_before_they_are_summed_up(spark):
 def test_parts_of_orders_are_dealt_out_before_they_are_summed_up(spark):
     sales = builders.sales(spark, [(1, "2026-06-18", 1, 1)])
     assert "REPARTITION_BY_NUM" in _plan(co_sold_part_pairs(sales))
+
+
+def test_iso_dates_are_read_by_a_cast(spark):
+    texts = ["2024-02-29", "2025-02-29", "2025-13-01", "0001-01-01", "9999-12-31", "2025-1-1", "2025-01-01 ", "2025-01-01T00:00:00", "31/01/2025", None]
+    dates = spark.createDataFrame([(t,) for t in texts], "typed string").select("typed", iso_date("typed").alias("day"))
+    assert "gettimestamp" not in _plan(dates)
+    assert {r.typed for r in dates.where("day IS NOT NULL AND string(day) = typed").collect()} == {"2024-02-29", "0001-01-01", "9999-12-31"}
+    assert dates.where("day IS NOT NULL").count() == 3
