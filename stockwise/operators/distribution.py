@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.operators.sales import dealt_by
+
 # These functions travel with the tasks, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,10 +33,10 @@ STRETCH = 1 << 20
 NEGLIGIBLE = 1e-14
 
 
-def daily_hundredths(sales: DataFrame) -> DataFrame:
-    """(part_id, day, hundredths): summed quantities of the days with a sale."""
-    total = F.sum("quantity").cast("decimal(22,2)") * 100
-    return sales.groupBy("part_id", F.col("sale_date").alias("day")).agg(total.cast("bigint").alias("hundredths"))
+def daily_hundredths(sales: DataFrame, part: str = "part_id") -> DataFrame:
+    """(part, day, hundredths): summed quantities of the days with a sale."""
+    hundredths = (F.col("quantity") * 100).cast("bigint")
+    return sales.groupBy(part, F.col("sale_date").alias("day")).agg(F.sum(hundredths).alias("hundredths"))
 
 
 def _sums(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,17 +176,24 @@ def demand_shifts(sales: DataFrame, parts: DataFrame, least_days: int = 28) -> D
 
     Both sides have ``least_days`` days of the shared calendar or more; without room for that
     there are no rows. ``explained`` is the share of the squared deviation that the split removes.
+
+    Sales name their part by ``part_id`` or ``part_code``. They are summed up before they meet the parts,
+    so single lines are not shuffled; those without a part count for nothing.
     """
-    span = sales.agg(F.min("sale_date").alias("low"), F.max("sale_date").alias("high")).first()
+    part = "part_id" if "part_id" in sales.columns else "part_code"
+    ends = sales.groupBy(part).agg(F.min("sale_date").alias("low"), F.max("sale_date").alias("high"))
+    span = ends.join(parts.select(part), part).agg(F.min("low").alias("low"), F.max("high").alias("high")).first()
     low = span["low"] or dt.date(1970, 1, 1)
     days = (span["high"] - low).days + 1 if span["high"] else 0
     entry = F.struct(F.datediff("day", F.lit(low)).alias("place"), "hundredths")
-    series = daily_hundredths(sales).groupBy("part_id").agg(F.array_sort(F.collect_list(entry)).alias("sold"))
+    daily = dealt_by(daily_hundredths(sales, part), part)
+    collected = daily.groupBy(part).agg(F.array_sort(F.collect_list(entry)).alias("sold"))
+    series = collected.join(parts.select(*{part, "part_code"}), part).select("part_code", "sold")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for part_id, sold in zip(batch["part_id"], batch["sold"]):
+            for part_code, sold in zip(batch["part_code"], batch["sold"]):
                 amounts = [int(x["hundredths"]) for x in sold]
                 first, before = best_split([int(x["place"]) for x in sold], amounts, days, least_days)
                 total, squares = sum(amounts), sum(a * a for a in amounts)
@@ -193,12 +202,9 @@ def demand_shifts(sales: DataFrame, parts: DataFrame, least_days: int = 28) -> D
                 gain = (before * before * (days - first) + after * after * first) * days - total * total * first * (days - first)
                 spread = (squares * days - total * total) * first * (days - first)
                 means = before / (100 * first), after / (100 * (days - first))
-                rows.append((part_id, low + dt.timedelta(days=first), *means, gain / spread if spread else None))
-            yield pd.DataFrame(rows, columns=["part_id", "shift_date", "mean_before", "mean_after", "explained"])
+                rows.append((part_code, low + dt.timedelta(days=first), *means, gain / spread if spread else None))
+            yield pd.DataFrame(rows, columns=["part_code", "shift_date", "mean_before", "mean_after", "explained"])
 
     if days < 2 * least_days:
         series = series.limit(0)
-    found = series.mapInPandas(split, "part_id bigint, shift_date date, mean_before double, mean_after double, explained double")
-    return found.join(parts.select("part_id", "part_code"), "part_id").drop("part_id").select(
-        "part_code", "shift_date", "mean_before", "mean_after", "explained"
-    )
+    return series.mapInPandas(split, "part_code string, shift_date date, mean_before double, mean_after double, explained double")

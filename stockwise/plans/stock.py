@@ -177,7 +177,7 @@ def lead_time_demand(
 def demand_shifts(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The date on which each part's demand level changed most, over the whole sales history."""
     star = star_of(spark, source)
-    return distribution.demand_shifts(sales_up_to(star.sales, resolve_as_of(star.nights, as_of)), star.parts)
+    return distribution.demand_shifts(sales_up_to(star.sales_to_sum, resolve_as_of(star.nights, as_of)), star.parts)
 
 
 def stock_age(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:

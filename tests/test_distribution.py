@@ -105,3 +105,13 @@ def test_days_without_sales_explain_nothing(spark):
     rows = [(1, START, 1, 1), (1, START, -1, 1), (1, START + dt.timedelta(days=60), 0, 1)]
     found = distribution.demand_shifts(builders.sales(spark, rows), builders.parts(spark, {1: None})).first()
     assert found.shift_date == START + dt.timedelta(days=28) and found.explained is None
+
+
+def test_sales_are_summed_up_before_their_codes_are_matched(spark):
+    rows = [(1, START, 1, 1), (1, START + dt.timedelta(days=60), 3, 1), (9, START + dt.timedelta(days=900), 1, 1)]
+    sold = builders.sales(spark, rows).selectExpr("concat('P', part_id) AS part_code", "sale_date", "quantity")
+    found = distribution.demand_shifts(sold, builders.parts(spark, {1: None}))
+    # A code without a part doesn't stretch the calendar.
+    assert [(r.part_code, r.mean_before, r.mean_after) for r in found.collect()] == [("P1", 1 / 33, 3 / 28)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("sum(")
