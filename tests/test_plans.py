@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockwise.functions.parsing import iso_date
+from stockwise.operators.demand import rolling_demand
 from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines, number_files, with_sale_ids
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
@@ -146,3 +147,13 @@ def test_iso_dates_are_read_by_a_cast(spark):
     assert "gettimestamp" not in _plan(dates)
     assert {r.typed for r in dates.where("day IS NOT NULL AND string(day) = typed").collect()} == {"2024-02-29", "0001-01-01", "9999-12-31"}
     assert dates.where("day IS NOT NULL").count() == 3
+
+
+def test_dense_rows_take_little_room_in_a_file(spark, tmp_path):
+    sold = [(part, day, 2, 1) for part in range(400) for day in ("2026-06-01", "2061-12-31")]
+    for name, dense in (("rolling", rolling_demand),):
+        path = tmp_path / name
+        dense(builders.sales(spark, sold)).write.parquet(str(path))
+        rows = spark.read.parquet(str(path)).count()
+        assert rows == 400 * ((dt.date(2061, 12, 31) - dt.date(2026, 6, 1)).days + 1)
+        assert sum(f.stat().st_size for f in path.glob("*.parquet")) < 1.5 * rows
