@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockwise.functions.parsing import iso_date
-from stockwise.operators.demand import rolling_demand
+from stockwise.operators.demand import daily_demand_dense, rolling_demand
 from stockwise.operators.ingest import LINE_COLUMNS, distinct_lines, number_files, with_sale_ids
 from stockwise.operators.policy import inventory_policy
 from stockwise.operators.prefix import ordered_running_sum
@@ -151,7 +151,7 @@ def test_iso_dates_are_read_by_a_cast(spark):
 
 def test_dense_rows_take_little_room_in_a_file(spark, tmp_path):
     sold = [(part, day, 2, 1) for part in range(400) for day in ("2026-06-01", "2061-12-31")]
-    for name, dense in (("rolling", rolling_demand),):
+    for name, dense in (("daily", daily_demand_dense), ("rolling", rolling_demand)):
         path = tmp_path / name
         dense(builders.sales(spark, sold)).write.parquet(str(path))
         rows = spark.read.parquet(str(path)).count()
