@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,6 +197,23 @@ def _year_before(day: dt.date) -> dt.date:
         return day.replace(year=day.year - 1, day=28)
 
 
+def revenue_of_windows(sales: DataFrame, parts: DataFrame, ends: dict[str, dt.date], window_days: int) -> DataFrame:
+    """(side, part_id, total_value): revenue per part in the windows that end on the named dates.
+
+    Sales name their part by ``part_id`` or ``part_code``; a part has one row of sums, not one per line,
+    when its code is matched. A window in which it sold nothing has no row.
+    """
+    part = "part_id" if "part_id" in sales.columns else "part_code"
+    within = {side: F.col("sale_date").between(end - dt.timedelta(days=window_days), end) for side, end in ends.items()}
+    sums = sales.where(reduce(or_, within.values())).groupBy(part).agg(
+        *[F.sum(F.when(held, F.col("line_total"))).alias(side) for side, held in within.items()]
+    )
+    if part != "part_id":
+        sums = sums.join(parts.select("part_id", part), part)
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("total_value")) for side in ends])
+    return sums.select("part_id", F.inline(sides)).where(F.col("total_value").isNotNull())
+
+
 def abc_class_changes(
     spark: SparkSession,
     source: str,
@@ -205,18 +224,13 @@ def abc_class_changes(
     """Parts whose ABC class moved between two dates, appeared or dropped out.
 
     Defaults: the night of the newest nightly file and the same day a year earlier.
-    The sales are read once, each with the dates whose windows hold it, and both sides are
-    classified in one grouped prefix-sum pass.
+    The sales are read once and summed up for both windows before they meet the parts, and both
+    sides are classified in one grouped prefix-sum pass.
     """
     star = star_of(spark, source)
     after = resolve_as_of(star.nights, as_of_after)
     before = resolve_as_of(star.nights, as_of_before) if as_of_before else _year_before(after)
-    sides = [
-        F.when(F.col("sale_date").between(day - dt.timedelta(days=params.window_days), day), F.lit(name))
-        for name, day in (("before", before), ("after", after))
-    ]
-    both = star.sales.withColumn("side", F.explode(F.array_compact(F.array(*sides))))
-    totals = both.groupBy("side", "part_id").agg(F.sum("line_total").alias("total_value"))
+    totals = revenue_of_windows(star.sales_to_sum, star.parts, {"before": before, "after": after}, params.window_days)
     classified = classify_abc(totals, params.a_pct, params.b_pct, group_cols=["side"])
     wide = classified.groupBy("part_id").agg(
         F.max(F.when(F.col("side") == "before", F.col("abc_class"))).alias("class_before"),

@@ -19,6 +19,7 @@ from stockwise.operators.stock import stock_discrepancies, substitute_sales
 from stockwise.operators.window import recent_sales
 from stockwise.plans.legacy import in_file_order
 from stockwise.plans.loads import lines_of_new_nights
+from stockwise.plans.publish import revenue_of_windows
 from tests import builders
 
 
@@ -157,3 +158,14 @@ def test_dense_rows_take_little_room_in_a_file(spark, tmp_path):
         rows = spark.read.parquet(str(path)).count()
         assert rows == 400 * ((dt.date(2061, 12, 31) - dt.date(2026, 6, 1)).days + 1)
         assert sum(f.stat().st_size for f in path.glob("*.parquet")) < 1.5 * rows
+
+
+def test_revenue_is_summed_up_before_codes_are_matched(spark):
+    days = ["2025-01-01", "2025-06-30", "2025-12-01", "2026-06-30", "2026-07-01"]
+    sold = builders.sales(spark, [(part, day, 1, 10 + i) for part in (1, 9) for i, day in enumerate(days)])
+    coded = sold.withColumn("part_code", F.concat(F.lit("P"), "part_id")).drop("part_id")
+    ends = {"before": dt.date(2025, 6, 30), "after": dt.date(2026, 6, 30)}
+    found = revenue_of_windows(coded, builders.parts(spark, {1: None}), ends, 365)
+    assert {(r.side, r.part_id): r.total_value for r in found.collect()} == {("before", 1): 21, ("after", 1): 36}
+    plan = _plan(found)
+    assert plan.index("Join") < plan.index("sum(")
